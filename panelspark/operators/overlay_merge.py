@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from panelspark.functions.text import match_key
 from panelspark.operators.pivot import sorted_map
 
-EMPTY_RATINGS = F.create_map().cast("map<string,double>")
+
+
+def empty_ratings() -> Column:
+    return F.create_map().cast("map<string,double>")
 
 
 def sheet_means(sheet: DataFrame) -> DataFrame:
@@ -36,8 +39,8 @@ def sheet_maps(sheet: DataFrame) -> DataFrame:
 def merge_maps(base: Column, sheet: Column) -> Column:
     """Union of the two maps; where both have a name, the base value wins."""
     merged = F.map_zip_with(
-        F.coalesce(base, EMPTY_RATINGS),
-        F.coalesce(sheet, EMPTY_RATINGS),
+        F.coalesce(base, empty_ratings()),
+        F.coalesce(sheet, empty_ratings()),
         lambda k, v1, v2: F.coalesce(v1, v2),
     )
     return sorted_map(F.map_entries(F.map_filter(merged, lambda k, v: v.isNotNull())))
@@ -69,5 +72,5 @@ def sheet_origin(merged: DataFrame) -> DataFrame:
     """
     keys = ["club_id", "meeting_no", "title_right", "author_right", "publication_year"]
     long = merged.select(*keys, "_item_ratings", F.explode("ratings").alias("rater_name", "rating"))
-    from_sheet = F.coalesce(F.col("_item_ratings"), EMPTY_RATINGS)[F.col("rater_name")].isNull()
+    from_sheet = F.coalesce(F.col("_item_ratings"), empty_ratings())[F.col("rater_name")].isNull()
     return long.select(*keys, "rater_name", "rating", from_sheet.alias("from_sheet"))

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from panelspark.sources.registry import club_roster
 
-EMPTY_NAMES = F.array().cast("array<string>")
+
+
+def empty_names() -> Column:
+    return F.array().cast("array<string>")
 
 
 def with_roster(rows: DataFrame, raters: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def with_roster(rows: DataFrame, raters: DataFrame) -> DataFrame:
     joined = rows.join(roster, "club_id", "left")
     return joined.select(
         *rows.columns,
-        F.coalesce("_names", EMPTY_NAMES).alias("_names"),
+        F.coalesce("_names", empty_names()).alias("_names"),
         F.coalesce("_orders", F.array().cast("array<int>")).alias("_orders"),
         F.coalesce("_n_registered", F.lit(0)).cast("bigint").alias("_n_registered"),
     )

@@ -29,7 +29,11 @@ from panelspark.operators.rows import (
 from panelspark.plans.batch import ROW_KEY
 from panelspark.session import materialise
 
-KEY_ORDER = [F.col(c).asc_nulls_first() for c in ROW_KEY[1:]]
+
+
+def key_order() -> list[Column]:
+    """Tie-break on the row key after the club: ascending, nulls first."""
+    return [F.col(c).asc_nulls_first() for c in ROW_KEY[1:]]
 
 
 def dashboard_dataset(processed: DataFrame) -> DataFrame:
@@ -268,7 +272,7 @@ def item_deep_dive(rows: DataFrame, raters: DataFrame, tolerance: float = 0.001)
 def ranking_table(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """All rows ranked per club by panel mean (nulls last) with rounded report columns."""
     slim = rows.select(*ROW_KEY, "title", "author", "proposed_by", "meeting_date", "panel_mean", "external_rating", "pages")
-    ranked = rank_in_groups(slim, ["club_id"], [F.col("panel_mean").desc_nulls_last(), *KEY_ORDER], "rank", num_partitions)
+    ranked = rank_in_groups(slim, ["club_id"], [F.col("panel_mean").desc_nulls_last(), *key_order()], "rank", num_partitions)
     return ranked.select(
         "club_id", "rank", "meeting_no", "title", "author", "proposed_by", "meeting_date", "publication_year",
         round_half_even(F.col("panel_mean"), 2).alias("panel_rating"),
@@ -281,7 +285,7 @@ def discrepancy_list(rows: DataFrame, num_partitions: int | None = None) -> Data
     both = rows.filter(F.col("panel_mean").isNotNull() & F.col("external_rating").isNotNull()).select(
         *ROW_KEY, "title", (F.col("panel_mean") - F.col("external_rating")).alias("diff")
     )
-    return rank_in_groups(both, ["club_id"], [F.col("diff").asc(), *KEY_ORDER], "position", num_partitions)
+    return rank_in_groups(both, ["club_id"], [F.col("diff").asc(), *key_order()], "position", num_partitions)
 
 
 def top_polarising(rows: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame:
@@ -293,7 +297,7 @@ def top_polarising(rows: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame
     r = with_roster(rows, raters)
     vals = registered_values(F.col("ratings"), F.col("_names"))
     scored = r.select(*ROW_KEY, "title", array_std(vals).alias("rating_std")).filter(F.col("rating_std").isNotNull())
-    w = Window.partitionBy("club_id").orderBy(F.col("rating_std").desc(), *KEY_ORDER)
+    w = Window.partitionBy("club_id").orderBy(F.col("rating_std").desc(), *key_order())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "club_id", "rank", *ROW_KEY[1:], "title", "rating_std"
     )
@@ -304,7 +308,7 @@ def past_items(rows: DataFrame, as_of: str | dt.date, num_partitions: int | None
     has_past = rows.groupBy("club_id").agg(F.max(F.col("meeting_date") < day).alias("_has_past"))
     chosen = rows.join(has_past, "club_id").filter((F.col("meeting_date") < day) | ~F.col("_has_past"))
     slim = chosen.select(*ROW_KEY, "meeting_date", "title")
-    order = [F.col("meeting_date").desc(), F.col("meeting_no").desc(), *KEY_ORDER[1:]]
+    order = [F.col("meeting_date").desc(), F.col("meeting_no").desc(), *key_order()[1:]]
     return rank_in_groups(slim, ["club_id"], order, "recency", num_partitions)
 
 
@@ -403,10 +407,10 @@ def rolling_panel_mean(rows: DataFrame, window_rows: int = 7, by_club: bool = Tr
     """Trailing mean of panel_mean over the row and the previous ``window_rows - 1`` rows in date order."""
     slim = rows.select(*ROW_KEY, "meeting_date", "panel_mean")
     if by_club:
-        groups, order = ["club_id"], [F.col("meeting_date").asc_nulls_first(), *KEY_ORDER]
+        groups, order = ["club_id"], [F.col("meeting_date").asc_nulls_first(), *key_order()]
     else:
         groups = []
-        order = [F.col("meeting_date").asc_nulls_first(), F.col("club_id").asc_nulls_first(), *KEY_ORDER]
+        order = [F.col("meeting_date").asc_nulls_first(), F.col("club_id").asc_nulls_first(), *key_order()]
     out = trailing_mean(slim, "panel_mean", groups, order, window_rows - 1, "rolling_mean", bucket_rows, num_partitions)
     return out.select(*ROW_KEY, "meeting_date", "rolling_mean")
 

@@ -1,0 +1,251 @@
+"""DuckDB SQL that states what the ingest and pipeline jobs return, row by row.
+
+Used by the tests as an independent statement of each result over the same
+tables (registered as views under the table names).  The fragments below
+spell the text rules in DuckDB's dialect: Unicode white space, decimal and
+whole-number parsing, M/d/yyyy dates.
+"""
+
+from __future__ import annotations
+
+_WS = r"[\s\pZ\x{0B}\x{1C}-\x{1F}\x{85}]"
+
+
+def utrim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def collapse(x: str) -> str:
+    return f"regexp_replace(regexp_replace({x}, '{_WS}+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+def dec(x: str) -> str:
+    t = utrim(x)
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def whole(x: str) -> str:
+    d = dec(x)
+    return f"(CASE WHEN {d} = floor({d}) AND abs({d}) < 9e18 THEN CAST({d} AS BIGINT) END)"
+
+
+def blank_null(x: str) -> str:
+    return f"NULLIF({x}, '')"
+
+
+EXPORT_ROWS_CTE = """
+ex AS (SELECT DISTINCT ON (source_file, book_id) * FROM library_exports),
+files AS (SELECT DISTINCT source_file FROM library_exports),
+fmap AS (
+  SELECT f.source_file,
+         arg_max(struct_pack(club_id := r.club_id, rater_id := r.rater_id, rater_name := r.display_name),
+                 length(r.export_file) * 1e13 + r.rater_id) AS r
+  FROM files f JOIN raters r ON r.export_file IS NOT NULL AND ends_with(f.source_file, '/' || r.export_file)
+  GROUP BY f.source_file
+)"""
+
+COMBINED_CTE = EXPORT_ROWS_CTE + f""",
+combined AS (
+  SELECT (fmap.r).club_id AS club_id, (fmap.r).rater_id AS rater_id, (fmap.r).rater_name AS rater_name, ex.book_id,
+         {collapse('ex.title')} AS title, {collapse('ex.author')} AS author,
+         CASE WHEN {dec('ex.my_rating')} > 0 THEN {dec('ex.my_rating')} END AS rating,
+         {dec('ex.average_rating')} AS external_rating,
+         {whole('ex.original_publication_year')} AS publication_year,
+         {whole('ex.number_of_pages')} AS pages,
+         ex.exclusive_shelf AS shelf, ex.source_file
+  FROM ex JOIN fmap USING (source_file)
+)"""
+
+ITEMS_CTE = COMBINED_CTE + """,
+item_base AS (
+  SELECT club_id, title, author, publication_year, avg(external_rating) AS external_rating, avg(pages) AS pages
+  FROM combined GROUP BY ALL
+),
+rater_means AS (
+  SELECT club_id, title, author, publication_year, rater_name, avg(rating) AS m
+  FROM combined GROUP BY ALL HAVING avg(rating) IS NOT NULL
+),
+rater_maps AS (
+  SELECT club_id, title, author, publication_year,
+         map_from_entries(list(struct_pack(key := rater_name, value := m))) AS ratings,
+         count(*) AS n_raters, avg(m) AS panel_mean
+  FROM rater_means GROUP BY ALL
+),
+items AS (
+  SELECT b.club_id, b.title, b.author, b.publication_year, b.external_rating, b.pages,
+         COALESCE(m.ratings, MAP {}::MAP(VARCHAR, DOUBLE)) AS ratings,
+         COALESCE(m.n_raters, 0)::BIGINT AS n_raters, m.panel_mean
+  FROM item_base b LEFT JOIN rater_maps m
+    ON b.club_id = m.club_id AND b.title = m.title AND b.author = m.author
+   AND b.publication_year IS NOT DISTINCT FROM m.publication_year
+)"""
+
+MEETING_LOG_CTE = f"""
+log AS (
+  SELECT club_id, meeting_no,
+         CASE WHEN {utrim('meeting_date')} = '' THEN NULL
+              ELSE strptime({utrim('meeting_date')}, '%m/%d/%Y')::DATE END AS meeting_date,
+         {blank_null(utrim('book_title'))} AS title,
+         {blank_null(utrim('book_author'))} AS author,
+         {blank_null(utrim('proposed_by'))} AS proposed_by,
+         {blank_null(utrim('location'))} AS location
+  FROM (SELECT DISTINCT ON (club_id, meeting_no) * FROM meetings)
+)"""
+
+SHEET_CTE = f"""
+sheet_rows AS (
+  SELECT club_id, {utrim('title')} AS title, {utrim('author')} AS author, rater_name, {dec('rating')} AS rating
+  FROM overlay_ratings
+),
+sheet AS (
+  SELECT club_id, lower(title) AS k, rater_name, avg(rating) AS v
+  FROM sheet_rows WHERE rating IS NOT NULL GROUP BY ALL
+)"""
+
+PROCESSED_CTE = "WITH " + ITEMS_CTE + "," + MEETING_LOG_CTE + "," + SHEET_CTE + """,
+matched AS (
+  SELECT l.*, i.title AS title_right, i.author AS author_right, i.publication_year, i.external_rating, i.pages,
+         i.ratings AS item_ratings, row_number() OVER () AS rid
+  FROM log l LEFT JOIN items i ON l.club_id = i.club_id AND lower(l.title) = lower(i.title)
+),
+item_e AS (
+  SELECT rid, unnest(map_keys(item_ratings)) AS name, unnest(map_values(item_ratings)) AS v
+  FROM matched WHERE item_ratings IS NOT NULL
+),
+sheet_e AS (
+  SELECT m.rid, s.rater_name AS name, s.v FROM matched m JOIN sheet s ON s.club_id = m.club_id AND s.k = lower(m.title)
+),
+all_e AS (
+  SELECT rid, name, v, false AS from_sheet FROM item_e
+  UNION ALL
+  SELECT rid, name, v, true AS from_sheet FROM sheet_e s
+  WHERE NOT EXISTS (SELECT 1 FROM item_e i WHERE i.rid = s.rid AND i.name = s.name)
+),
+reg AS (SELECT DISTINCT club_id, display_name FROM raters),
+emap AS (SELECT rid, map_from_entries(list(struct_pack(key := name, value := v))) AS ratings FROM all_e GROUP BY rid),
+pm AS (
+  SELECT a.rid, avg(a.v) AS panel_mean
+  FROM all_e a JOIN matched m ON a.rid = m.rid JOIN reg ON reg.club_id = m.club_id AND reg.display_name = a.name
+  GROUP BY a.rid
+),
+processed AS (
+  SELECT m.rid, m.club_id, m.meeting_no, m.meeting_date, m.title, m.author, m.proposed_by, m.location,
+         m.title_right, m.author_right, m.publication_year, m.external_rating, m.pages,
+         COALESCE(emap.ratings, MAP {}::MAP(VARCHAR, DOUBLE)) AS ratings, pm.panel_mean
+  FROM matched m LEFT JOIN emap ON emap.rid = m.rid LEFT JOIN pm ON pm.rid = m.rid
+),
+ds AS (SELECT * FROM processed WHERE meeting_date IS NOT NULL),
+ent AS (
+  SELECT d.rid, d.club_id, d.meeting_no, d.title_right, d.author_right, d.publication_year, a.name AS rater_name, a.v AS rating
+  FROM ds d JOIN all_e a ON a.rid = d.rid JOIN reg ON reg.club_id = d.club_id AND reg.display_name = a.name
+)
+"""
+
+PROCESSED_OUT = """club_id, meeting_no, meeting_date, title, author, proposed_by, location, title_right, author_right,
+ publication_year, external_rating, pages, ratings, panel_mean"""
+
+INGEST_LIBRARY_EXPORTS_SQL = "WITH " + COMBINED_CTE + " SELECT * FROM combined"
+
+INGEST_READ_SHELF_SQL = f"""
+SELECT source_file, book_id, {collapse('title')} AS title, {collapse('author')} AS author,
+       CASE WHEN {dec('my_rating')} > 0 THEN {dec('my_rating')} END AS rating,
+       average_rating, original_publication_year, number_of_pages
+FROM (SELECT DISTINCT ON (source_file, book_id) * FROM library_exports WHERE exclusive_shelf = 'read')
+"""
+
+INGEST_MEETING_LOG_SQL = "WITH " + MEETING_LOG_CTE + " SELECT * FROM log"
+
+INGEST_OVERLAY_SQL = "WITH " + SHEET_CTE + " SELECT * FROM sheet_rows"
+
+PIVOT_RATINGS_SQL = "WITH " + ITEMS_CTE + " SELECT * FROM items"
+
+PROCESSED_ROWS_SQL = PROCESSED_CTE + f" SELECT {PROCESSED_OUT} FROM processed"
+
+DASHBOARD_ROWS_SQL = PROCESSED_CTE + f" SELECT {PROCESSED_OUT} FROM ds"
+
+UNMATCHED_MEETINGS_SQL = "WITH " + ITEMS_CTE + "," + MEETING_LOG_CTE + """
+SELECT l.* FROM log l
+WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.club_id = l.club_id AND lower(i.title) = lower(l.title))
+"""
+
+RUN_SUMMARY_SQL = PROCESSED_CTE + """,
+unmatched AS (
+  SELECT l.* FROM log l
+  WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.club_id = l.club_id AND lower(i.title) = lower(l.title))
+)
+SELECT 'processed' AS output, count(*)::BIGINT AS n_rows FROM processed
+UNION ALL SELECT 'unmatched', count(*)::BIGINT FROM unmatched
+UNION ALL SELECT 'combined', count(*)::BIGINT FROM combined
+"""
+
+MATCH_OUTPUT_COLUMNS = """club_id, meeting_no, title, author, title_right, author_right, publication_year, panel_mean"""
+
+_MATCH_BASE = "WITH " + ITEMS_CTE + "," + MEETING_LOG_CTE
+
+MATCH_TITLES_INNER_SQL = _MATCH_BASE + """
+SELECT l.club_id, l.meeting_no, l.title, l.author, i.title AS title_right, i.author AS author_right,
+       i.publication_year, i.panel_mean
+FROM log l JOIN items i ON l.club_id = i.club_id AND lower(l.title) = lower(i.title)
+"""
+
+MATCH_TITLES_RIGHT_SQL = _MATCH_BASE + """
+SELECT COALESCE(l.club_id, i.club_id) AS club_id, l.meeting_no, l.title, l.author, i.title AS title_right,
+       i.author AS author_right, i.publication_year, i.panel_mean
+FROM log l RIGHT JOIN items i ON l.club_id = i.club_id AND lower(l.title) = lower(i.title)
+"""
+
+MATCH_TITLES_FULL_SQL = _MATCH_BASE + """
+SELECT COALESCE(l.club_id, i.club_id) AS club_id, l.meeting_no, l.title, l.author, i.title AS title_right,
+       i.author AS author_right, i.publication_year, i.panel_mean
+FROM log l FULL JOIN items i ON l.club_id = i.club_id AND lower(l.title) = lower(i.title)
+"""
+
+MATCH_TITLES_SEMI_SQL = _MATCH_BASE + """
+SELECT l.* FROM log l
+WHERE EXISTS (SELECT 1 FROM items i WHERE i.club_id = l.club_id AND lower(i.title) = lower(l.title))
+"""
+
+MATCH_TITLES_CROSS_SQL = _MATCH_BASE + """
+SELECT l.club_id, l.meeting_no, l.title, l.author, i.title AS title_right, i.author AS author_right,
+       i.publication_year, i.panel_mean
+FROM log l JOIN items i ON l.club_id = i.club_id
+"""
+
+MERGE_OVERLAY_SQL = PROCESSED_CTE + """
+SELECT p.club_id, p.meeting_no, p.title_right, p.author_right, p.publication_year, a.name AS rater_name,
+       a.v AS rating, a.from_sheet
+FROM processed p JOIN all_e a ON a.rid = p.rid
+"""
+
+UNMAPPED_EXPORT_FILES_SQL = "WITH " + EXPORT_ROWS_CTE + """
+SELECT source_file, count(*)::BIGINT AS n_rows FROM ex
+WHERE source_file NOT IN (SELECT source_file FROM fmap)
+GROUP BY source_file
+"""
+
+EXPORT_VALIDATION_REPORT_SQL = f"""
+SELECT source_file, count(*)::BIGINT AS n_rows,
+  count(*) FILTER (WHERE my_rating IS NOT NULL AND {dec('my_rating')} IS NULL)::BIGINT AS bad_rating,
+  count(*) FILTER (WHERE my_rating IS NULL OR {dec('my_rating')} <= 0)::BIGINT AS unrated,
+  count(*) FILTER (WHERE original_publication_year IS NOT NULL AND {whole('original_publication_year')} IS NULL)::BIGINT AS bad_year,
+  count(*) FILTER (WHERE number_of_pages IS NOT NULL AND {whole('number_of_pages')} IS NULL)::BIGINT AS bad_pages,
+  count(*) FILTER (WHERE original_publication_year IS NULL)::BIGINT AS missing_year
+FROM (SELECT DISTINCT ON (source_file, book_id) * FROM library_exports)
+GROUP BY source_file
+"""
+
+NORMALISE_TITLES_SQL = f"""
+SELECT raw_title, {collapse('raw_title')} AS clean_title, lower({collapse('raw_title')}) AS match_key
+FROM (SELECT title AS raw_title FROM library_exports UNION SELECT book_title FROM meetings)
+WHERE raw_title IS NOT NULL
+"""
+
+RATER_FILE_MAPPING_SQL = """
+SELECT export_file, regexp_extract(export_file, '([^/]*)$', 1) AS base_name, rater_id, club_id, display_name
+FROM raters WHERE export_file IS NOT NULL
+"""
+
+ACTIVE_RATERS_SQL = """
+SELECT rater_id, club_id, display_name, list_order, export_file IS NOT NULL AS has_export
+FROM raters WHERE active
+"""
