@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 ITEM_KEY = ["club_id", "title", "author", "publication_year"]
 
+# External ratings are short decimal texts; summing them as decimals makes the
+# edition mean exact (then rounded once to a double), so a mean such as 3.875
+# does not drift to 3.8749999 and flip later 2-decimal rounding.
+EXACT_DECIMAL = "decimal(38,18)"
+
 
 def sorted_map(entries: Column) -> Column:
     """Map from an array of (key, value) structs, keys in sorted order."""
@@ -26,7 +31,7 @@ def pivot_ratings(combined: DataFrame) -> DataFrame:
         combined.repartition(*ITEM_KEY)
         .groupBy(*ITEM_KEY, "rater_name")
         .agg(
-            F.sum("external_rating").alias("_ext_sum"),
+            F.sum(F.col("external_rating").try_cast(EXACT_DECIMAL)).alias("_ext_sum"),
             F.count("external_rating").alias("_ext_n"),
             F.sum("pages").alias("_pg_sum"),
             F.count("pages").alias("_pg_n"),
@@ -35,7 +40,7 @@ def pivot_ratings(combined: DataFrame) -> DataFrame:
     )
     entry = F.when(F.col("_mean").isNotNull(), F.struct(F.col("rater_name").alias("key"), F.col("_mean").alias("value")))
     items = per_rater.groupBy(*ITEM_KEY).agg(
-        F.try_divide(F.sum("_ext_sum"), F.sum("_ext_n")).alias("external_rating"),
+        F.try_divide(F.sum("_ext_sum"), F.sum("_ext_n")).cast("double").alias("external_rating"),
         F.try_divide(F.sum("_pg_sum").cast("double"), F.sum("_pg_n")).alias("pages"),
         sorted_map(F.collect_list(entry)).alias("ratings"),
         F.avg("_mean").alias("panel_mean"),

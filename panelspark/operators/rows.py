@@ -51,11 +51,19 @@ def array_mean(values: Column) -> Column:
 
 
 def array_std(values: Column) -> Column:
-    """Sample standard deviation (divisor n-1); null for fewer than two values."""
-    n = F.size(values)
-    mean = F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / n
-    ss = F.aggregate(values, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
-    return F.when(n >= 2, F.sqrt(ss / (n - 1)))
+    """Sample standard deviation (divisor n-1); null for fewer than two values.
+
+    Uses (n*sum(x^2) - sum(x)^2) / (n*(n-1)) over the sorted values: for
+    ratings (few significant bits) both sums are exact, so equal spreads give
+    bit-equal results whatever the values' order or offset, and ties between
+    rows are decided by the row key rather than by rounding noise.
+    """
+    v = F.array_sort(values)
+    n = F.size(v)
+    s1 = F.aggregate(v, F.lit(0.0), lambda a, x: a + x)
+    s2 = F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x)
+    var = (n * s2 - s1 * s1) / (n * (n - 1))
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
 def array_spread(values: Column) -> Column:

@@ -282,10 +282,17 @@ def ranking_table(rows: DataFrame, num_partitions: int | None = None) -> DataFra
 
 
 def discrepancy_list(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Rows with both ratings, ordered per club by panel minus external rating.
+
+    The order uses the difference rounded to 9 decimals, so differences that
+    are equal in decimal terms tie (and fall to the row key) instead of being
+    split by binary rounding noise.
+    """
     both = rows.filter(F.col("panel_mean").isNotNull() & F.col("external_rating").isNotNull()).select(
         *ROW_KEY, "title", (F.col("panel_mean") - F.col("external_rating")).alias("diff")
     )
-    return rank_in_groups(both, ["club_id"], [F.col("diff").asc(), *key_order()], "position", num_partitions)
+    order = [F.round("diff", 9).asc(), *key_order()]
+    return rank_in_groups(both, ["club_id"], order, "position", num_partitions)
 
 
 def top_polarising(rows: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame:

@@ -24,6 +24,11 @@ def dec(x: str) -> str:
     return f"(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE) END)"
 
 
+def dec_exact(x: str) -> str:
+    t = utrim(x)
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)') THEN TRY_CAST({t} AS DECIMAL(38,18)) END)"
+
+
 def whole(x: str) -> str:
     d = dec(x)
     return f"(CASE WHEN {d} = floor({d}) AND abs({d}) < 9e18 THEN CAST({d} AS BIGINT) END)"
@@ -50,6 +55,7 @@ combined AS (
          {collapse('ex.title')} AS title, {collapse('ex.author')} AS author,
          CASE WHEN {dec('ex.my_rating')} > 0 THEN {dec('ex.my_rating')} END AS rating,
          {dec('ex.average_rating')} AS external_rating,
+         {dec_exact('ex.average_rating')} AS external_exact,
          {whole('ex.original_publication_year')} AS publication_year,
          {whole('ex.number_of_pages')} AS pages,
          ex.exclusive_shelf AS shelf, ex.source_file
@@ -58,7 +64,9 @@ combined AS (
 
 ITEMS_CTE = COMBINED_CTE + """,
 item_base AS (
-  SELECT club_id, title, author, publication_year, avg(external_rating) AS external_rating, avg(pages) AS pages
+  SELECT club_id, title, author, publication_year,
+         ((sum((external_exact * 1000000000000000000)::HUGEINT) // count(external_exact))::VARCHAR || 'e-18')::DOUBLE
+           AS external_rating, avg(pages) AS pages
   FROM combined GROUP BY ALL
 ),
 rater_means AS (
@@ -144,7 +152,7 @@ ent AS (
 PROCESSED_OUT = """club_id, meeting_no, meeting_date, title, author, proposed_by, location, title_right, author_right,
  publication_year, external_rating, pages, ratings, panel_mean"""
 
-INGEST_LIBRARY_EXPORTS_SQL = "WITH " + COMBINED_CTE + " SELECT * FROM combined"
+INGEST_LIBRARY_EXPORTS_SQL = "WITH " + COMBINED_CTE + " SELECT * EXCLUDE (external_exact) FROM combined"
 
 INGEST_READ_SHELF_SQL = f"""
 SELECT source_file, book_id, {collapse('title')} AS title, {collapse('author')} AS author,
