@@ -43,20 +43,19 @@ def match_titles(meetings: DataFrame, items: DataFrame, how: str = "inner") -> D
     kind = JOIN_KINDS[how]
     left = meetings.withColumn("_key", match_key("title"))
     right = _items_side(items)
-    if kind == "cross":
-        cond = left["club_id"] == right["_club_r"]
-        joined = left.join(right, cond, "inner")
-    else:
-        cond = (left["club_id"] == right["_club_r"]) & (left["_key"] == right["_key_r"])
-        joined = left.join(right, cond, kind)
+    # The two sides share no column name, so plain names resolve without ambiguity
+    # even when both sides derive from the same tables.
+    same_club = F.col("club_id") == F.col("_club_r")
+    cond = same_club if kind == "cross" else same_club & (F.col("_key") == F.col("_key_r"))
+    joined = left.join(right, cond, "inner" if kind == "cross" else kind)
     if kind in ("left_semi", "left_anti"):
         return joined.drop("_key")
     other = [c for c in right.columns if c not in ("_club_r", "_key_r")]
     meeting_cols = [c for c in meetings.columns if c != "club_id"]
     return joined.select(
-        F.coalesce(left["club_id"], right["_club_r"]).alias("club_id"),
-        *[left[c] for c in meeting_cols],
-        *[right[c] for c in other],
+        F.coalesce(F.col("club_id"), F.col("_club_r")).alias("club_id"),
+        *meeting_cols,
+        *other,
     )
 
 
