@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 # information separators U+001C..U+001F, which Python also treats as space.
 WS_CLASS = r"[\s\x{1C}-\x{1F}]"
 _WS_RUN = "(?U)" + WS_CLASS + "+"
-_EDGE_WS = "(?U)^" + WS_CLASS + "+|" + WS_CLASS + "+$"
+
+# The Unicode white space characters, for trimming without a regular expression:
+# tab, line feed, vertical tab, form feed, carriage return, U+001C..U+001F,
+# space, U+0085, no-break space, U+1680, U+2000..U+200A, line and paragraph
+# separators, U+202F, U+205F and U+3000.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number with optional sign, fraction and exponent.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -25,12 +34,12 @@ def _c(col: Column | str) -> Column:
 
 def trim_space(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner spacing is kept."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    return F.btrim(_c(col), F.lit(WS_CHARS))
 
 
 def collapse_space(col: Column | str) -> Column:
     """Turn every run of Unicode white space into one space, then trim."""
-    return F.regexp_replace(F.regexp_replace(_c(col), _WS_RUN, " "), "^ | $", "")
+    return F.btrim(F.regexp_replace(_c(col), _WS_RUN, " "), F.lit(" "))
 
 
 def blank_to_null(col: Column | str) -> Column:
@@ -56,10 +65,14 @@ def is_bad_decimal(col: Column | str) -> Column:
     return c.isNotNull() & parse_decimal(c).isNull()
 
 
+def whole_of(d: Column) -> Column:
+    """A parsed number as bigint when it is whole, else null."""
+    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18)), d.cast("bigint"))
+
+
 def parse_whole(col: Column | str) -> Column:
     """Text read as a whole number ('2006.0' gives 2006); null when unparseable or fractional."""
-    d = parse_decimal(col)
-    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18)), d.cast("bigint"))
+    return whole_of(parse_decimal(col))
 
 
 def is_bad_whole(col: Column | str) -> Column:

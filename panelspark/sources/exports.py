@@ -22,6 +22,7 @@ from panelspark.functions.text import (
     parse_decimal,
     parse_whole,
     positive_or_null,
+    whole_of,
 )
 from panelspark.tables import ensure_not_empty
 
@@ -121,10 +122,12 @@ def file_rater_map(exports: DataFrame, raters: DataFrame) -> DataFrame:
 def distinct_export_rows(exports: DataFrame, columns: list[str]) -> DataFrame:
     """Export rows with repeated rows counted once.
 
-    Rows equal in (source_file, book_id) are copies, so the cheap two-column
-    key is enough to drop repeats.
+    Rows equal in (source_file, book_id) are copies, so a distinct over the
+    needed columns drops exactly the repeats; it is a hash aggregation on the
+    columns with map-side combining (a key-subset de-duplication would need
+    first() buffers and a sort-based aggregation).
     """
-    return exports.select(*columns).dropDuplicates(["source_file", "book_id"])
+    return exports.select(*columns).distinct()
 
 
 def ingest_library_exports(exports: DataFrame, raters: DataFrame, check_empty: bool = True) -> DataFrame:
@@ -141,20 +144,26 @@ def ingest_library_exports(exports: DataFrame, raters: DataFrame, check_empty: b
     ]
     rows = distinct_export_rows(exports, needed)
     mapping = file_rater_map(exports, raters)
-    return rows.join(mapping, "source_file").select(
-        "club_id",
-        "rater_id",
-        "rater_name",
-        "book_id",
+    # Each raw number is parsed once; the second projection derives from it.
+    parsed = rows.join(mapping, "source_file").select(
+        "club_id", "rater_id", "rater_name", "book_id",
         collapse_space("title").alias("title"),
         collapse_space("author").alias("author"),
-        positive_or_null(parse_decimal("my_rating")).alias("rating"),
+        parse_decimal("my_rating").alias("_rating"),
         parse_decimal("average_rating").alias("external_rating"),
-        parse_whole("original_publication_year").alias("publication_year"),
-        parse_whole("number_of_pages").alias("pages"),
+        parse_decimal("original_publication_year").alias("_year"),
+        parse_decimal("number_of_pages").alias("_pages"),
         F.col("exclusive_shelf").alias("shelf"),
         "source_file",
     )
+    return parsed.select(
+        "club_id", "rater_id", "rater_name", "book_id", "title", "author",
+        positive_or_null(F.col("_rating")).alias("rating"),
+        "external_rating",
+        whole_of(F.col("_year")).alias("publication_year"),
+        whole_of(F.col("_pages")).alias("pages"),
+        "shelf", "source_file",
+    )
 
 
 def ingest_read_shelf(exports: DataFrame, check_empty: bool = True) -> DataFrame:

@@ -14,14 +14,15 @@ MEETING_COLUMNS = ["club_id", "meeting_no", "meeting_date", "title", "author", "
 def ingest_meeting_log(meetings: DataFrame, check_empty: bool = True, strict_dates: bool = True) -> DataFrame:
     """Pick and rename the log fields, parse 'M/d/yyyy' dates, trim text.
 
-    Rows equal in (club_id, meeting_no) are copies and count once.  A
+    Rows equal in (club_id, meeting_no) are copies and count once (a distinct
+    over the picked columns, a hash aggregation).  A
     non-blank date that is not M/d/yyyy fails the job when ``strict_dates``.
     """
     if check_empty:
         ensure_not_empty(meetings, "meeting log")
     rows = meetings.select(
         "club_id", "meeting_no", "meeting_date", "book_title", "book_author", "proposed_by", "location"
-    ).dropDuplicates(["club_id", "meeting_no"])
+    ).distinct()
     return rows.select(
         "club_id",
         "meeting_no",
