@@ -5,8 +5,7 @@ included).  A stateful ``dropDuplicates`` on (source_file, book_id), with no
 watermark so late rows are never dropped, passes each row once; its state
 lives in the checkpoint, so a restart neither loses nor repeats rows.  Each
 micro-batch is mapped to raters and normalised by the batch ingest code and
-written to its own batch folder (partitioned by rater); the table is the
-union of the batch folders.
+written to its own batch folder; the table is the union of the batch folders.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ def start_export_ingest(spark: SparkSession, source: str, pattern: str | None, r
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         combined = ingest_library_exports(batch, raters, check_empty=False)
-        combined.write.mode("overwrite").partitionBy("rater_id").parquet(batch_path(out_dir, batch_id))
+        combined.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
 
     writer = once.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
