@@ -27,7 +27,7 @@ from panelspark.operators.rows import (
     with_roster,
 )
 from panelspark.plans.batch import ROW_KEY
-from panelspark.session import materialise
+from panelspark.session import broadcast_if_small, materialise
 
 
 
@@ -250,9 +250,11 @@ def item_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame
         Window.unboundedPreceding, Window.currentRow
     )
     reached = vals.unionByName(probes).withColumn("_above", F.sum("_cnt").over(w)).filter(F.col("_kind") == 1)
-    positions = reached.select("club_id", F.col("_p").alias("panel_mean"), (F.col("_above") + 1).cast("bigint").alias("position"))
+    positions = broadcast_if_small(
+        reached.select("club_id", F.col("_p").alias("panel_mean"), (F.col("_above") + 1).cast("bigint").alias("position"))
+    )
     ranked = rows.select(*ROW_KEY, "panel_mean").join(positions, ["club_id", "panel_mean"], "left").join(
-        totals, "club_id", "left"
+        broadcast_if_small(totals), "club_id", "left"
     )
     pct = F.floor(((F.col("n_rows") - F.col("position") + 1) / F.col("n_rows")) * 100).cast("int")
     return ranked.select(*ROW_KEY, "panel_mean", "position", "n_rows", F.when(F.col("position").isNotNull(), pct).alias("percentile"))
@@ -312,7 +314,7 @@ def top_polarising(rows: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame
 
 def past_items(rows: DataFrame, as_of: str | dt.date, num_partitions: int | None = None) -> DataFrame:
     day = _as_of(as_of)
-    has_past = rows.groupBy("club_id").agg(F.max(F.col("meeting_date") < day).alias("_has_past"))
+    has_past = broadcast_if_small(rows.groupBy("club_id").agg(F.max(F.col("meeting_date") < day).alias("_has_past")))
     chosen = rows.join(has_past, "club_id").filter((F.col("meeting_date") < day) | ~F.col("_has_past"))
     slim = chosen.select(*ROW_KEY, "meeting_date", "title")
     order = [F.col("meeting_date").desc(), F.col("meeting_no").desc(), *key_order()[1:]]
@@ -355,9 +357,9 @@ def era_comparison(rows: DataFrame, span: int = 10) -> DataFrame:
         .agg(F.sum("panel_mean").alias("_s"), F.count("panel_mean").alias("_c"))
     )
     w = Window.partitionBy("club_id").orderBy("publication_year").rangeBetween(-span, span)
-    eras = yearly.select(
+    eras = broadcast_if_small(yearly.select(
         "club_id", "publication_year", F.sum("_s").over(w).alias("_es"), F.sum("_c").over(w).alias("_ec")
-    )
+    ))
     joined = rows.select(*ROW_KEY, "panel_mean").join(eras, ["club_id", "publication_year"], "left")
     has = F.coalesce(F.col("_ec"), F.lit(0)) > 0
     era_mean = F.when(has, F.col("_es") / F.col("_ec")).otherwise(F.lit(0.0))
@@ -391,7 +393,7 @@ def panel_trend(rows: DataFrame) -> DataFrame:
     pts = rows.filter(F.col("panel_mean").isNotNull()).select(
         *ROW_KEY, "meeting_date", "panel_mean", F.unix_date("meeting_date").cast("double").alias("_x")
     )
-    fit = (
+    fit = broadcast_if_small(
         pts.groupBy("club_id")
         .agg(
             F.regr_slope("panel_mean", "_x").alias("slope_per_day"),
