@@ -230,14 +230,15 @@ def scatter_data(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rankings and lists
 
 
-def item_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """Position of each row in its club's ranking by panel mean, and its top-percent figure.
+def with_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Add ``position``, ``n_rows`` and ``percentile`` of each row in its club's ranking by panel mean.
 
     position = 1 + number of the club's rows with panel_mean >= p + tolerance.
     The work runs on the table of distinct panel means per club (far smaller
     than the rows): each value and a probe at p + tolerance are ordered
     descending (values before probes on ties) and a running count gives, at
-    each probe, how many rows reach it.  The result joins back on the value.
+    each probe, how many rows reach it.  The per-club tables are attached to
+    the rows by broadcast joins, so the rows are not shuffled.
     """
     values = rows.groupBy("club_id", "panel_mean").agg(F.count(F.lit(1)).alias("_cnt"))
     totals = values.groupBy("club_id").agg(F.sum("_cnt").alias("n_rows"))
@@ -253,21 +254,23 @@ def item_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame
     positions = broadcast_if_small(
         reached.select("club_id", F.col("_p").alias("panel_mean"), (F.col("_above") + 1).cast("bigint").alias("position"))
     )
-    ranked = rows.select(*ROW_KEY, "panel_mean").join(positions, ["club_id", "panel_mean"], "left").join(
-        broadcast_if_small(totals), "club_id", "left"
-    )
+    ranked = rows.join(positions, ["club_id", "panel_mean"], "left").join(broadcast_if_small(totals), "club_id", "left")
     pct = F.floor(((F.col("n_rows") - F.col("position") + 1) / F.col("n_rows")) * 100).cast("int")
-    return ranked.select(*ROW_KEY, "panel_mean", "position", "n_rows", F.when(F.col("position").isNotNull(), pct).alias("percentile"))
+    return ranked.withColumn("percentile", F.when(F.col("position").isNotNull(), pct))
+
+
+def item_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Position of each row in its club's ranking by panel mean, and its top-percent figure."""
+    ranked = with_rank_percentile(rows.select(*ROW_KEY, "panel_mean"), tolerance)
+    return ranked.select(*ROW_KEY, "panel_mean", "position", "n_rows", "percentile")
 
 
 def item_deep_dive(rows: DataFrame, raters: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    rank = item_rank_percentile(rows, tolerance).select(*ROW_KEY, "position", "percentile")
-    r = with_roster(rows, raters)
+    r = with_roster(rows.select(*ROW_KEY, "title", "panel_mean", "ratings"), raters)
     vals = registered_values(F.col("ratings"), F.col("_names"), skip_zero=True)
-    profile = r.select(*ROW_KEY, *_profile_columns(vals), L.short_title(F.col("title")).alias("short_title"))
-    cond = [profile[c].eqNullSafe(rank[c]) for c in ROW_KEY]
-    return profile.join(rank, cond).select(
-        *[profile[c] for c in ROW_KEY], "position", "percentile", "avg_rating", "n_rated", "n_raters", "short_title"
+    ranked = with_rank_percentile(r, tolerance)
+    return ranked.select(
+        *ROW_KEY, "position", "percentile", *_profile_columns(vals), L.short_title(F.col("title")).alias("short_title")
     )
 
 
@@ -349,8 +352,13 @@ def next_meeting(rows: DataFrame, as_of: str | dt.date) -> DataFrame:
 # ---------------------------------------------------------------- era, insights, trend
 
 
-def era_comparison(rows: DataFrame, span: int = 10) -> DataFrame:
-    """Club mean panel rating of rows published within ``span`` years, via a per-year table."""
+def with_era(rows: DataFrame, span: int = 10) -> DataFrame:
+    """Add ``era_mean`` and ``above_era``: the club's mean panel rating of rows published within ``span`` years.
+
+    Works on a per-(club, year) table of sums and counts with a range window
+    over years, attached to the rows by a broadcast join.  Rows without a
+    year get 0.0 and false and never count for others.
+    """
     yearly = (
         rows.filter(F.col("publication_year").isNotNull())
         .groupBy("club_id", "publication_year")
@@ -360,32 +368,32 @@ def era_comparison(rows: DataFrame, span: int = 10) -> DataFrame:
     eras = broadcast_if_small(yearly.select(
         "club_id", "publication_year", F.sum("_s").over(w).alias("_es"), F.sum("_c").over(w).alias("_ec")
     ))
-    joined = rows.select(*ROW_KEY, "panel_mean").join(eras, ["club_id", "publication_year"], "left")
+    joined = rows.join(eras, ["club_id", "publication_year"], "left")
     has = F.coalesce(F.col("_ec"), F.lit(0)) > 0
     era_mean = F.when(has, F.col("_es") / F.col("_ec")).otherwise(F.lit(0.0))
     above = F.when(has & F.col("panel_mean").isNotNull(), F.col("panel_mean") > era_mean).otherwise(F.lit(False))
-    return joined.select(*ROW_KEY, "panel_mean", era_mean.alias("era_mean"), above.alias("above_era"))
+    return joined.withColumn("era_mean", era_mean).withColumn("above_era", above).drop("_es", "_ec")
+
+
+def era_comparison(rows: DataFrame, span: int = 10) -> DataFrame:
+    return with_era(rows.select(*ROW_KEY, "panel_mean"), span).select(*ROW_KEY, "panel_mean", "era_mean", "above_era")
 
 
 def item_insights(rows: DataFrame, raters: DataFrame, span: int = 10) -> DataFrame:
-    era = era_comparison(rows, span).select(*ROW_KEY, "era_mean", "above_era")
-    r = with_roster(rows, raters)
+    r = with_roster(rows.select(*ROW_KEY, "panel_mean", "external_rating", "ratings"), raters)
     vals = registered_values(F.col("ratings"), F.col("_names"))
     n = F.size(vals).cast("bigint")
     spread = F.coalesce(array_spread(vals), F.lit(0.0))
-    base = r.select(
+    return with_era(r, span).select(
         *ROW_KEY,
         L.era_label(F.col("publication_year")).alias("era_label"),
+        "era_mean",
+        "above_era",
         n.alias("n_rated"),
         spread.alias("rating_spread"),
         L.consensus_label(n, spread).alias("consensus"),
         L.compare_text(F.col("panel_mean"), F.col("external_rating")).alias("compare_text"),
     )
-    cond = [base[c].eqNullSafe(era[c]) for c in ROW_KEY]
-    return base.join(era, cond).select(
-        *[base[c] for c in ROW_KEY], "era_label", "era_mean", "above_era", "n_rated", "rating_spread", "consensus",
-        "compare_text",
-    )
 
 
 def panel_trend(rows: DataFrame) -> DataFrame:
