@@ -18,7 +18,7 @@ from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings
 from panelspark.plans import batch, dashboard
 from panelspark.sources import exports, meetings, overlay, registry, repair
-from panelspark.session import checkpoint_dir
+from panelspark.session import checkpoint_dir, materialise
 from panelspark.tables import read_table
 
 # Reporting day of the dated questions (next meeting, past items), fixed so
@@ -34,9 +34,28 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def batch_result(spark: SparkSession, folder: str) -> batch.BatchResult:
+    """The batch job's parts, each materialised once per session and folder and shared by every job.
+
+    The combined rows, items, meeting log and merged rows feed several
+    outputs (processed, unmatched, matches, sheet origin, dashboard), so they
+    are written once to the checkpoint folder instead of being recomputed.
+    """
     key = _key(spark, folder)
     if key not in _BATCH:
-        _BATCH[key] = batch.process_club_ratings(batch.RatingTables.load(spark, folder))
+        lazy = batch.process_club_ratings(batch.RatingTables.load(spark, folder))
+        combined = materialise(lazy.combined)
+        items = materialise(pivot_ratings(combined))
+        log = materialise(lazy.meeting_log)
+        sheet = overlay.ingest_overlay(read_table(spark, folder, "overlay_ratings"))
+        merged = materialise(batch.merged_rows(log, items, sheet, _raters(spark, folder)))
+        _BATCH[key] = batch.BatchResult(
+            combined=combined,
+            items=items,
+            meeting_log=log,
+            processed=merged.select(*batch.PROCESSED_COLUMNS),
+            unmatched=match_titles(log, items, "anti"),
+            merged=merged,
+        )
     return _BATCH[key]
 
 
