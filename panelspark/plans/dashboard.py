@@ -478,9 +478,10 @@ def proposer_stats(rows: DataFrame, raters: DataFrame, min_rated: int = 3) -> Da
 
 
 def _kept_values(rows: DataFrame, raters: DataFrame, min_rated: int) -> DataFrame:
-    kept = proposer_stats(rows, raters, min_rated).select("club_id", F.col("proposed_by").alias("_pb"))
+    kept = broadcast_if_small(proposer_stats(rows, raters, min_rated).select("club_id", F.col("proposed_by").alias("_pb")))
     vals = rows.filter(F.col("panel_mean").isNotNull()).select("club_id", "proposed_by", "panel_mean")
-    cond = (vals["club_id"] == kept["club_id"]) & vals["proposed_by"].eqNullSafe(kept["_pb"])
+    kept = kept.withColumnRenamed("club_id", "_cl")
+    cond = (F.col("club_id") == F.col("_cl")) & F.col("proposed_by").eqNullSafe(F.col("_pb"))
     return vals.join(kept, cond, "left_semi")
 
 

@@ -115,6 +115,11 @@ def repair_quoted_exports(spark: SparkSession, folder: str) -> DataFrame:
     return repair.repair_quoted_exports(read_table(spark, folder, "export_text"))
 
 
+def repair_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quoted-record file: records kept and records dropped for a wrong field count."""
+    return repair.repair_report(read_table(spark, folder, "export_text"))
+
+
 def resep_semicolon_exports(spark: SparkSession, folder: str) -> DataFrame:
     return repair.resep_semicolon_exports(read_table(spark, folder, "export_text"))
 
