@@ -241,7 +241,6 @@ def with_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame
     the rows by broadcast joins, so the rows are not shuffled.
     """
     values = rows.groupBy("club_id", "panel_mean").agg(F.count(F.lit(1)).alias("_cnt"))
-    totals = values.groupBy("club_id").agg(F.sum("_cnt").alias("n_rows"))
     real = values.filter(F.col("panel_mean").isNotNull())
     vals = real.select("club_id", F.col("panel_mean").alias("_k"), F.lit(0).alias("_kind"), "_cnt",
                        F.lit(None).cast("double").alias("_p"))
@@ -251,10 +250,19 @@ def with_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame
         Window.unboundedPreceding, Window.currentRow
     )
     reached = vals.unionByName(probes).withColumn("_above", F.sum("_cnt").over(w)).filter(F.col("_kind") == 1)
-    positions = broadcast_if_small(
-        reached.select("club_id", F.col("_p").alias("panel_mean"), (F.col("_above") + 1).cast("bigint").alias("position"))
+    positions = reached.select(
+        "club_id", F.col("_p").alias("_v"), (F.col("_above") + 1).cast("bigint").alias("position")
     )
-    ranked = rows.join(positions, ["club_id", "panel_mean"], "left").join(broadcast_if_small(totals), "club_id", "left")
+    # One small table per (club, value), the null value included: position and the club's row count.
+    table = values.select(
+        F.col("club_id").alias("_c"), F.col("panel_mean").alias("_v"),
+        F.sum("_cnt").over(Window.partitionBy("club_id")).alias("n_rows"),
+    )
+    table = broadcast_if_small(
+        table.join(positions.withColumnRenamed("club_id", "_c"), ["_c", "_v"], "left")
+    )
+    cond = (F.col("club_id") == F.col("_c")) & F.col("panel_mean").eqNullSafe(F.col("_v"))
+    ranked = rows.join(table, cond, "left").drop("_c", "_v")
     pct = F.floor(((F.col("n_rows") - F.col("position") + 1) / F.col("n_rows")) * 100).cast("int")
     return ranked.withColumn("percentile", F.when(F.col("position").isNotNull(), pct))
 

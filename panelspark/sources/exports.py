@@ -20,7 +20,6 @@ from panelspark.functions.text import (
     is_bad_decimal,
     is_bad_whole,
     parse_decimal,
-    parse_whole,
     positive_or_null,
     whole_of,
 )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelspark.functions.text import blank_to_null, parse_mdy_date, trim_space
 from panelspark.tables import ensure_not_empty

@@ -11,7 +11,6 @@ written to its own batch folder; the table is the union of the batch folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.sources.exports import ingest_library_exports
