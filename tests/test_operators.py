@@ -154,3 +154,15 @@ def test_long_wide_round_trip(spark):
     items = _items(spark)
     long = to_long(items, ["club_id", "title", "author", "publication_year"])
     assert long.count() == 3
+
+
+def test_one_hot_group_is_spread_over_partitions(spark):
+    from panelspark.operators.ordering import _ordered_partitions
+
+    df = spark.range(0, 4000).withColumn("g", F.lit(1)).withColumn("v", (F.col("id") * 7919 % 1000).cast("double"))
+    order = [F.col("g").asc(), F.col("v").desc(), F.col("id").asc()]
+    tagged = _ordered_partitions(df, order, 8)
+    assert tagged.select("_pid").distinct().count() >= 4  # one group, many tasks
+    ranked = rank_in_groups(df, ["g"], [F.col("v").desc(), F.col("id").asc()], "rank", num_partitions=8)
+    ranks = sorted(r["rank"] for r in ranked.select("rank").collect())
+    assert ranks == list(range(1, 4001))
