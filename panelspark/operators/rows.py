@@ -45,6 +45,16 @@ def registered_values(ratings: Column, names: Column, skip_zero: bool = False) -
     return F.transform(F.filter(F.map_entries(ratings), keep), lambda e: e["value"])
 
 
+def with_values(rows: DataFrame, raters: DataFrame, skip_zero: bool = False, name: str = "_vals") -> DataFrame:
+    """Rows with the club roster and their registered raters' values in column ``name``.
+
+    The values are computed once per row into a column, so statistics that
+    read them several times do not re-evaluate the array expression.
+    """
+    r = with_roster(rows, raters)
+    return r.select("*", registered_values(F.col("ratings"), F.col("_names"), skip_zero).alias(name))
+
+
 def array_mean(values: Column) -> Column:
     n = F.size(values)
     return F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / n)

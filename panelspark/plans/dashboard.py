@@ -23,8 +23,8 @@ from panelspark.operators.rows import (
     array_spread,
     array_std,
     registered_entries,
-    registered_values,
     with_roster,
+    with_values,
 )
 from panelspark.plans.batch import ROW_KEY
 from panelspark.session import broadcast_if_small, materialise
@@ -160,8 +160,8 @@ def items_per_decade(rows: DataFrame) -> DataFrame:
 
 
 def item_rating_spread(rows: DataFrame, raters: DataFrame) -> DataFrame:
-    r = with_roster(rows, raters)
-    vals = registered_values(F.col("ratings"), F.col("_names"))
+    r = with_values(rows.select(*ROW_KEY, "ratings"), raters)
+    vals = F.col("_vals")
     return r.select(
         *ROW_KEY,
         F.size(vals).cast("bigint").alias("n_rated"),
@@ -180,9 +180,8 @@ def _profile_columns(vals: Column) -> list[Column]:
 
 def item_profile(rows: DataFrame, raters: DataFrame) -> DataFrame:
     """Average of the registered raters' non-zero ratings (0.0 when none), how many rated, roster size."""
-    r = with_roster(rows, raters)
-    vals = registered_values(F.col("ratings"), F.col("_names"), skip_zero=True)
-    return r.select(*ROW_KEY, *_profile_columns(vals))
+    r = with_values(rows.select(*ROW_KEY, "ratings"), raters, skip_zero=True)
+    return r.select(*ROW_KEY, *_profile_columns(F.col("_vals")))
 
 
 def voter_text_by_item(rows: DataFrame, raters: DataFrame) -> DataFrame:
@@ -274,8 +273,8 @@ def item_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame
 
 
 def item_deep_dive(rows: DataFrame, raters: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    r = with_roster(rows.select(*ROW_KEY, "title", "panel_mean", "ratings"), raters)
-    vals = registered_values(F.col("ratings"), F.col("_names"), skip_zero=True)
+    r = with_values(rows.select(*ROW_KEY, "title", "panel_mean", "ratings"), raters, skip_zero=True)
+    vals = F.col("_vals")
     ranked = with_rank_percentile(r, tolerance)
     return ranked.select(
         *ROW_KEY, "position", "percentile", *_profile_columns(vals), L.short_title(F.col("title")).alias("short_title")
@@ -314,9 +313,10 @@ def top_polarising(rows: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame
     The filtered row_number lets Spark keep only the top ``k`` per club in each
     task before the shuffle, so a large club sends few rows to its final task.
     """
-    r = with_roster(rows, raters)
-    vals = registered_values(F.col("ratings"), F.col("_names"))
-    scored = r.select(*ROW_KEY, "title", array_std(vals).alias("rating_std")).filter(F.col("rating_std").isNotNull())
+    r = with_values(rows.select(*ROW_KEY, "title", "ratings"), raters)
+    scored = r.select(*ROW_KEY, "title", array_std(F.col("_vals")).alias("rating_std")).filter(
+        F.col("rating_std").isNotNull()
+    )
     w = Window.partitionBy("club_id").orderBy(F.col("rating_std").desc(), *key_order())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "club_id", "rank", *ROW_KEY[1:], "title", "rating_std"
@@ -388,8 +388,8 @@ def era_comparison(rows: DataFrame, span: int = 10) -> DataFrame:
 
 
 def item_insights(rows: DataFrame, raters: DataFrame, span: int = 10) -> DataFrame:
-    r = with_roster(rows.select(*ROW_KEY, "panel_mean", "external_rating", "ratings"), raters)
-    vals = registered_values(F.col("ratings"), F.col("_names"))
+    r = with_values(rows.select(*ROW_KEY, "panel_mean", "external_rating", "ratings"), raters)
+    vals = F.col("_vals")
     n = F.size(vals).cast("bigint")
     spread = F.coalesce(array_spread(vals), F.lit(0.0))
     return with_era(r, span).select(

@@ -73,14 +73,17 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` materialised, and marked for broadcast when its counted rows are at most ``max_rows``.
+    """``df`` computed once (cached), and marked for broadcast when its counted rows are at most ``max_rows``.
 
     Used for per-group tables derived from large data, whose size the planner
-    cannot estimate before they are computed.
+    cannot estimate before they are computed.  The table is cached rather
+    than checkpointed: it is small, and a lost block is recomputed from its
+    lineage.
     """
+    from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
-    small = materialise(df)
+    small = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
