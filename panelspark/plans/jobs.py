@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ from panelspark.tables import read_table
 # that reruns give the same answer.
 REPORT_DAY = dt.date(2027, 1, 1)
 
-_BATCH: dict[tuple[str, str], batch.BatchResult] = {}
+_BATCH: dict[tuple[str, str], "SharedBatch"] = {}
 _ROWS: dict[tuple[str, str], DataFrame] = {}
 
 
@@ -33,29 +34,50 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
     return (spark.sparkContext.applicationId, folder.rstrip("/"))
 
 
-def batch_result(spark: SparkSession, folder: str) -> batch.BatchResult:
-    """The batch job's parts, each materialised once per session and folder and shared by every job.
+class SharedBatch:
+    """The batch job's parts for one session and folder, each materialised on first use.
 
     The combined rows, items, meeting log and merged rows feed several
-    outputs (processed, unmatched, matches, sheet origin, dashboard), so they
-    are written once to the checkpoint folder instead of being recomputed.
+    outputs (combined, processed, unmatched, matches, sheet origin,
+    dashboard), so each is written once to the checkpoint folder instead of
+    being recomputed by every job that needs it.
     """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.tables = batch.RatingTables.load(spark, folder)
+
+    @cached_property
+    def combined(self) -> DataFrame:
+        return materialise(exports.ingest_library_exports(self.tables.library_exports, self.tables.raters))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return materialise(pivot_ratings(self.combined))
+
+    @cached_property
+    def meeting_log(self) -> DataFrame:
+        return materialise(meetings.ingest_meeting_log(self.tables.meetings))
+
+    @cached_property
+    def merged(self) -> DataFrame:
+        sheet = overlay.ingest_overlay(self.tables.overlay_ratings)
+        return materialise(batch.merged_rows(self.meeting_log, self.items, sheet, self.tables.raters))
+
+    @property
+    def processed(self) -> DataFrame:
+        return self.merged.select(*batch.PROCESSED_COLUMNS)
+
+    @property
+    def unmatched(self) -> DataFrame:
+        return match_titles(self.meeting_log, self.items, "anti")
+
+
+def batch_result(spark: SparkSession, folder: str) -> SharedBatch:
     key = _key(spark, folder)
     if key not in _BATCH:
-        lazy = batch.process_club_ratings(batch.RatingTables.load(spark, folder))
-        combined = materialise(lazy.combined)
-        items = materialise(pivot_ratings(combined))
-        log = materialise(lazy.meeting_log)
-        sheet = overlay.ingest_overlay(read_table(spark, folder, "overlay_ratings"))
-        merged = materialise(batch.merged_rows(log, items, sheet, _raters(spark, folder)))
-        _BATCH[key] = batch.BatchResult(
-            combined=combined,
-            items=items,
-            meeting_log=log,
-            processed=merged.select(*batch.PROCESSED_COLUMNS),
-            unmatched=match_titles(log, items, "anti"),
-            merged=merged,
-        )
+        _BATCH[key] = SharedBatch(spark, folder)
     return _BATCH[key]
 
 
@@ -74,7 +96,7 @@ def _raters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_library_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.ingest_library_exports(read_table(spark, folder, "library_exports"), _raters(spark, folder))
+    return batch_result(spark, folder).combined
 
 
 def ingest_read_shelf(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +104,7 @@ def ingest_read_shelf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_meeting_log(spark: SparkSession, folder: str) -> DataFrame:
-    return meetings.ingest_meeting_log(read_table(spark, folder, "meetings"))
+    return batch_result(spark, folder).meeting_log
 
 
 def ingest_overlay(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +162,8 @@ def unmatched_meetings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return batch.run_summary(batch_result(spark, folder))
+    b = batch_result(spark, folder)
+    return batch.run_summary(batch.BatchResult(b.combined, b.items, b.meeting_log, b.processed, b.unmatched, b.merged))
 
 
 def dashboard_dataset(spark: SparkSession, folder: str) -> DataFrame:
