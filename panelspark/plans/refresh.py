@@ -12,9 +12,12 @@ tables, the refresh
    match and sheet merge restricted to those clubs) and keeps every other
    club's previous processed rows.
 
-The result equals a full run over the current tables.  ``write_refresh``
-replaces only the changed raters' and clubs' partitions (dynamic partition
-overwrite), so a rerun after a stop gives the same tables.
+The result equals a full run over the current tables.  The stored tables
+are partitioned by a hash bucket of the rater (combined) and of the club
+(processed); ``write_refresh`` rewrites only the buckets holding a changed
+rater or an affected club (dynamic partition overwrite), so a rerun after a
+stop gives the same tables.  ``n_buckets`` sets the grain: more buckets
+mean smaller rewrites and more files.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.pivot import pivot_ratings
 from panelspark.plans.batch import PROCESSED_COLUMNS, RatingTables, processed_rows
-from panelspark.session import materialise
+from panelspark.session import broadcast_if_small, materialise
 from panelspark.sources.exports import COMBINED_COLUMNS, ingest_library_exports
 from panelspark.sources.meetings import ingest_meeting_log
 from panelspark.sources.overlay import ingest_overlay
@@ -58,10 +61,11 @@ class RefreshResult:
 
 def refresh_changed_exports(tables: RatingTables, previous_combined: DataFrame,
                             previous_processed: DataFrame) -> RefreshResult:
-    current = ingest_library_exports(tables.library_exports, tables.raters, check_empty=False)
+    # The current rows feed the fingerprints and the new rows: computed once.
+    current = materialise(ingest_library_exports(tables.library_exports, tables.raters, check_empty=False))
     previous_combined = previous_combined.select(*COMBINED_COLUMNS)
     changed = changed_files(previous_combined, current)
-    owners = (
+    owners = broadcast_if_small(
         previous_combined.select("source_file", "rater_id", "club_id")
         .unionByName(current.select("source_file", "rater_id", "club_id"))
         .join(changed, "source_file", "left_semi")
@@ -86,51 +90,55 @@ def refresh_changed_exports(tables: RatingTables, previous_combined: DataFrame,
     )
 
 
-def write_refresh(spark: SparkSession, result: RefreshResult, combined_path: str, processed_path: str) -> None:
-    """Replace the changed raters' and affected clubs' partitions of the two stored tables.
+DEFAULT_BUCKETS = 64
 
-    A rater whose files all disappeared gets an empty partition, so its old
-    rows stop being read.  The new rows depend on the stored tables being
-    replaced, so they are first materialised in the checkpoint folder.
-    """
-    new_combined = materialise(result.new_combined_rows)
-    changed = materialise(result.changed_raters)
-    new_processed = materialise(result.new_processed_rows)
-    (
-        new_combined.repartitionByRange("rater_id", "book_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("rater_id")
-        .parquet(combined_path)
-    )
-    emptied = changed.join(new_combined.select("rater_id"), "rater_id", "left_anti")
-    empty = spark.createDataFrame([], new_combined.drop("rater_id").schema)
-    for row in emptied.select("rater_id").distinct().toLocalIterator():
-        empty.write.mode("overwrite").parquet(f"{combined_path.rstrip('/')}/rater_id={row['rater_id']}")
-    (
-        new_processed.repartitionByRange("club_id", "meeting_no")
+
+def _bucket(col: str, n_buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, key: str, order: list[str], path: str, n_buckets: int, dynamic: bool) -> None:
+    writer = (
+        df.withColumn("bucket", _bucket(key, n_buckets))
+        .repartitionByRange("bucket", *order)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("club_id")
-        .parquet(processed_path)
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .partitionBy("bucket")
     )
+    writer.parquet(path)
 
 
-def write_state(spark: SparkSession, combined: DataFrame, processed: DataFrame, combined_path: str,
-                processed_path: str) -> None:
-    """Store a full run in the layout the refresh updates: combined by rater, processed by club."""
-    (
-        combined.repartitionByRange("rater_id", "book_id")
-        .write.mode("overwrite")
-        .partitionBy("rater_id")
-        .parquet(combined_path)
+def write_refresh(spark: SparkSession, result: RefreshResult, combined_path: str, processed_path: str,
+                  n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Rewrite the buckets of the two stored tables that hold a changed rater or an affected club.
+
+    A rewritten bucket gets all its rows after the refresh (unchanged raters'
+    previous rows included); a bucket left without rows gets an empty
+    partition, so its old rows stop being read.  The new rows depend on the
+    stored tables being replaced, so they are first materialised in the
+    checkpoint folder.
+    """
+    touched_r = result.changed_raters.select(_bucket("rater_id", n_buckets).alias("_b")).distinct()
+    combined = materialise(
+        result.combined.join(touched_r, _bucket("rater_id", n_buckets) == F.col("_b"), "left_semi")
     )
-    (
-        processed.repartitionByRange("club_id", "meeting_no")
-        .write.mode("overwrite")
-        .partitionBy("club_id")
-        .parquet(processed_path)
+    touched_c = result.affected_clubs.select(_bucket("club_id", n_buckets).alias("_b")).distinct()
+    processed = materialise(
+        result.processed.join(touched_c, _bucket("club_id", n_buckets) == F.col("_b"), "left_semi")
     )
+    emptied = materialise(touched_r.join(combined.select(_bucket("rater_id", n_buckets).alias("_b")), "_b", "left_anti"))
+    _write_buckets(combined, "rater_id", ["rater_id", "book_id"], combined_path, n_buckets, dynamic=True)
+    empty = spark.createDataFrame([], combined.schema)
+    for row in emptied.toLocalIterator():
+        empty.write.mode("overwrite").parquet(f"{combined_path.rstrip('/')}/bucket={row['_b']}")
+    _write_buckets(processed, "club_id", ["club_id", "meeting_no"], processed_path, n_buckets, dynamic=True)
+
+
+def write_state(spark: SparkSession, combined: DataFrame, processed: DataFrame, combined_path: str,
+                processed_path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store a full run in the layout the refresh updates: combined by rater bucket, processed by club bucket."""
+    _write_buckets(combined, "rater_id", ["rater_id", "book_id"], combined_path, n_buckets, dynamic=False)
+    _write_buckets(processed, "club_id", ["club_id", "meeting_no"], processed_path, n_buckets, dynamic=False)
 
 
 def read_state(spark: SparkSession, combined_path: str, processed_path: str) -> tuple[DataFrame, DataFrame]:
