@@ -2,13 +2,13 @@
 
 Each constant is a complete statement over the input tables (views named
 like the tables); ``ds`` is the dashboard rows and ``ent`` the registered
-raters' entries of those rows (see :mod:`panelspark.sources.reference_sql`).
+raters' entries of those rows (see :mod:`panelspark.plans.batch_sql`).
 Fixed-decimal text uses printf, which rounds the exact binary value.
 """
 
 from __future__ import annotations
 
-from panelspark.sources.reference_sql import PROCESSED_CTE
+from panelspark.plans.batch_sql import PROCESSED_CTE
 
 _K = "club_id, meeting_no, title_right, author_right, publication_year"
 _ORDER_KEYS = "meeting_no ASC NULLS FIRST, title_right ASC NULLS FIRST, author_right ASC NULLS FIRST, publication_year ASC NULLS FIRST"
