@@ -19,7 +19,7 @@ from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings
 from panelspark.plans import batch, dashboard
 from panelspark.sources import exports, meetings, overlay, registry, repair
-from panelspark.session import checkpoint_dir, materialise
+from panelspark.session import checkpoint_dir, materialise, session_id
 from panelspark.tables import read_table
 
 # Reporting day of the dated questions (next meeting, past items), fixed so
@@ -31,7 +31,7 @@ _ROWS: dict[tuple[str, str], DataFrame] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"))
+    return (session_id(spark), folder.rstrip("/"))
 
 
 class SharedBatch:

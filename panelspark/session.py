@@ -34,23 +34,38 @@ def build_session(master: str | None = None, app_name: str = "panelspark", conf:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the cluster, from the session."""
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (Spark Connect) only expose the setting.
+        return spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
     return None
 
 
+def session_id(spark: SparkSession) -> str:
+    """An identifier of the running application, for per-session caches."""
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
     """Set ``path`` as checkpoint folder only when the session names none (tests, local runs)."""
     current = checkpoint_dir(spark)
     if current:
         return current
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        spark.conf.set("spark.checkpoint.dir", path)
+        return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def materialise(df: DataFrame) -> DataFrame:
