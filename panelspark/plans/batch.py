@@ -105,32 +105,33 @@ def run_summary(result: BatchResult) -> DataFrame:
     )
 
 
+def _save(df: DataFrame, path: str, fmt: str) -> None:
+    """Write with mode overwrite; CSV gets a header and the ratings map as JSON text."""
+    if fmt == "csv":
+        if "ratings" in df.columns:
+            df = df.withColumn("ratings", F.to_json("ratings"))
+        df.write.mode("overwrite").option("header", True).csv(path)
+    else:
+        df.write.mode("overwrite").format(fmt).save(path)
+
+
 def write_outputs(result: BatchResult, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write processed (ordered by meeting date, nulls first), unmatched and combined rows.
 
     Every output is written with mode overwrite, so a rerun after a stop
     replaces the outputs instead of appending.  The combined rows are
-    partitioned by rater so one rater's file can be replaced alone.
+    partitioned by rater so one rater's file can be replaced alone; range
+    partitioning splits a rater holding many rows over several tasks and files.
     """
     out = out_dir.rstrip("/")
     paths = {"processed": f"{out}/processed", "unmatched": f"{out}/unmatched", "combined": f"{out}/combined"}
-    processed = result.processed.orderBy(F.col("meeting_date").asc_nulls_first(), *ROW_KEY)
-    writer = processed.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        processed = processed.withColumn("ratings", F.to_json("ratings"))
-        writer = processed.write.mode("overwrite").format(fmt).option("header", True)
-    writer.save(paths["processed"])
-    unmatched = result.unmatched.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        unmatched = unmatched.option("header", True)
-    unmatched.save(paths["unmatched"])
-    # Range partitioning splits a rater holding many rows over several tasks and files.
+    _save(result.processed.orderBy(F.col("meeting_date").asc_nulls_first(), *ROW_KEY), paths["processed"], fmt)
+    _save(result.unmatched, paths["unmatched"], fmt)
     (
         result.combined.repartitionByRange("rater_id", "book_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("rater_id")
-        .format("parquet")
-        .save(paths["combined"])
+        .parquet(paths["combined"])
     )
     return paths

@@ -116,3 +116,17 @@ def test_sheet(spark):
     got = ingest_overlay(spark.createDataFrame(rows, "club_id long, title string, author string, rater_name string, rating string"))
     assert [(r.title, r.rating) for r in got.orderBy(F.col("rating").asc_nulls_first()).collect()] == [
         ("T", None), ("T", None), ("T", 3.5), ("T", 4.0)]
+
+
+def test_batch_outputs_written_and_rerun(spark, tiny_dir, scratch):
+    from panelspark.plans.batch import RatingTables, process_club_ratings, write_outputs
+
+    result = process_club_ratings(RatingTables.load(spark, tiny_dir))
+    for _ in range(2):  # a rerun replaces the outputs
+        paths = write_outputs(result, scratch + "/run", fmt="csv")
+    processed = spark.read.option("header", True).csv(paths["processed"])
+    assert processed.count() == result.processed.count()
+    dates = [r.meeting_date for r in processed.collect()]
+    assert dates == sorted(dates, key=lambda d: (d is not None, d or ""))  # nulls first, then by date
+    assert spark.read.parquet(paths["combined"]).count() == result.combined.count()
+    assert spark.read.option("header", True).csv(paths["unmatched"]).count() == result.unmatched.count()
