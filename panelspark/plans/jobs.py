@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators.match import match_report, match_titles
-from panelspark.operators.pivot import pivot_ratings
+from panelspark.operators.pivot import pivot_ratings as build_items
 from panelspark.plans import batch, dashboard
 from panelspark.sources import exports, meetings, overlay, registry, repair
 from panelspark.session import checkpoint_dir, materialise, session_id
@@ -54,7 +54,7 @@ class SharedBatch:
 
     @cached_property
     def items(self) -> DataFrame:
-        return materialise(pivot_ratings(self.combined))
+        return materialise(build_items(self.combined))
 
     @cached_property
     def meeting_log(self) -> DataFrame:
@@ -149,7 +149,7 @@ def resep_semicolon_exports(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- batch job
 
 
-def pivot_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return batch_result(spark, folder).items
 
 

@@ -16,7 +16,7 @@ CASES = [
     ("ingest_read_shelf", jobs.ingest_read_shelf, ingest_sql.INGEST_READ_SHELF_SQL),
     ("ingest_meeting_log", jobs.ingest_meeting_log, ingest_sql.INGEST_MEETING_LOG_SQL),
     ("ingest_overlay", jobs.ingest_overlay, ingest_sql.INGEST_OVERLAY_SQL),
-    ("pivot_ratings", jobs.pivot_ratings_job, pivot_sql.PIVOT_RATINGS_SQL),
+    ("pivot_ratings", jobs.pivot_ratings, pivot_sql.PIVOT_RATINGS_SQL),
     ("process_club_ratings", jobs.process_club_ratings, batch_sql.PROCESSED_ROWS_SQL),
     ("dashboard_dataset", jobs.dashboard_dataset, batch_sql.DASHBOARD_ROWS_SQL),
     ("unmatched_meetings", jobs.unmatched_meetings, batch_sql.UNMATCHED_MEETINGS_SQL),
