@@ -105,11 +105,11 @@ def run_summary(result: BatchResult) -> DataFrame:
     )
 
 
-def _save(df: DataFrame, path: str, fmt: str) -> None:
-    """Write with mode overwrite; CSV gets a header and the ratings map as JSON text."""
+def save(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write with mode overwrite; CSV gets a header and map, array or struct columns as JSON text."""
     if fmt == "csv":
-        if "ratings" in df.columns:
-            df = df.withColumn("ratings", F.to_json("ratings"))
+        nested = {c for c, t in df.dtypes if t.startswith(("map", "array", "struct"))}
+        df = df.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in df.columns])
         df.write.mode("overwrite").option("header", True).csv(path)
     else:
         df.write.mode("overwrite").format(fmt).save(path)
@@ -125,8 +125,8 @@ def write_outputs(result: BatchResult, out_dir: str, fmt: str = "parquet") -> di
     """
     out = out_dir.rstrip("/")
     paths = {"processed": f"{out}/processed", "unmatched": f"{out}/unmatched", "combined": f"{out}/combined"}
-    _save(result.processed.orderBy(F.col("meeting_date").asc_nulls_first(), *ROW_KEY), paths["processed"], fmt)
-    _save(result.unmatched, paths["unmatched"], fmt)
+    save(result.processed.orderBy(F.col("meeting_date").asc_nulls_first(), *ROW_KEY), paths["processed"], fmt)
+    save(result.unmatched, paths["unmatched"], fmt)
     (
         result.combined.repartitionByRange("rater_id", "book_id")
         .write.mode("overwrite")
