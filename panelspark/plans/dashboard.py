@@ -533,7 +533,9 @@ def correlation_matrix(rows: DataFrame, raters: DataFrame, min_ratings: int = 5)
     return corr_ops.correlation_matrix(pair_correlation(rows, raters, min_ratings))
 
 
+SHARED_ITEM_COLUMNS = ["club_id", "rater_1", "rater_2", "meeting_no", "title_right", "author_right",
+                       "publication_year", "title", "author", "rating_1", "rating_2"]
+
+
 def shared_items_per_pair(rows: DataFrame, raters: DataFrame, min_ratings: int = 5) -> DataFrame:
-    cols = ["club_id", "rater_1", "rater_2", "meeting_no", "title_right", "author_right", "publication_year",
-            "title", "author", "rating_1", "rating_2"]
-    return corr_ops.shared_items(pair_correlation(rows, raters, min_ratings), cols)
+    return corr_ops.shared_items(pair_correlation(rows, raters, min_ratings), SHARED_ITEM_COLUMNS)

@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.operators import correlation as corr_ops
 from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
 from panelspark.plans import batch, dashboard
@@ -237,16 +238,30 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.headline_metrics(*_rows_raters(spark, folder))
 
 
+_PAIRS: dict[tuple[str, str], corr_ops.PairCorrelation] = {}
+
+
+def pair_correlation(spark: SparkSession, folder: str) -> corr_ops.PairCorrelation:
+    """Pair statistics shared by the three correlation questions, materialised once per session and folder."""
+    key = _key(spark, folder)
+    if key not in _PAIRS:
+        pc = dashboard.pair_correlation(*_rows_raters(spark, folder))
+        _PAIRS[key] = corr_ops.PairCorrelation(
+            pairs=materialise(pc.pairs), pair_rows=materialise(pc.pair_rows), eligible=pc.eligible
+        )
+    return _PAIRS[key]
+
+
 def rater_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.rater_pair_correlation(*_rows_raters(spark, folder))
+    return pair_correlation(spark, folder).pairs
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.correlation_matrix(*_rows_raters(spark, folder))
+    return corr_ops.correlation_matrix(pair_correlation(spark, folder))
 
 
 def shared_items_per_pair(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.shared_items_per_pair(*_rows_raters(spark, folder))
+    return corr_ops.shared_items(pair_correlation(spark, folder), dashboard.SHARED_ITEM_COLUMNS)
 
 
 def panel_trend(spark: SparkSession, folder: str) -> DataFrame:
