@@ -68,16 +68,32 @@ def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
     return sc.getCheckpointDir()
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
-
-    A lost executor then re-reads the written partitions instead of
-    recomputing the whole plan.  Requires a checkpoint folder on the session.
-    """
-    if not checkpoint_dir(df.sparkSession):
+def _require_checkpoint_dir(spark: SparkSession) -> str:
+    folder = checkpoint_dir(spark)
+    if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (a shared, reliable path) on the session"
         )
+    return folder
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a parquet table in the checkpoint folder and read it back, cutting its lineage.
+
+    A lost executor then re-reads the written files instead of recomputing
+    the plan, later readers get column pruning and filter pushdown, and the
+    planner sees the table's real size.
+    """
+    import uuid
+
+    path = f"{_require_checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def checkpoint_partitions(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` that keeps its partitions and the row order inside them."""
+    _require_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
