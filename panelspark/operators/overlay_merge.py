@@ -52,16 +52,25 @@ def attach_sheet(rows: DataFrame, sheet: DataFrame) -> DataFrame:
     return keyed.join(sheet_maps(sheet), ["club_id", "_key"], "left").drop("_key")
 
 
-def registered_mean(ratings: Column, names: Column) -> Column:
-    """Mean of the map values whose name is in ``names``; null when there is none."""
-    values = F.transform(
+def registered_values(ratings: Column, names: Column) -> Column:
+    """The map values whose name is in ``names``."""
+    return F.transform(
         F.filter(F.map_entries(ratings), lambda e: F.array_contains(F.coalesce(names, F.array().cast("array<string>")), e["key"])),
         lambda e: e["value"],
     )
+
+
+def mean_of(values: Column) -> Column:
+    """Mean of an array of doubles; null when it is empty."""
     total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(F.size(values) > 0, total / F.size(values))
 
 
+def registered_mean(ratings: Column, names: Column) -> Column:
+    """Mean of the map values whose name is in ``names``; null when there is none."""
+    return mean_of(registered_values(ratings, names))
+
+
 
 def sheet_origin(merged: DataFrame) -> DataFrame:
     """Long form of the merged ratings: one row per (processed row, rater) with a value.

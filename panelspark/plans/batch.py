@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.match import match_titles
-from panelspark.operators.overlay_merge import attach_sheet, merge_maps, registered_mean
+from panelspark.operators.overlay_merge import attach_sheet, mean_of, merge_maps, registered_values
 from panelspark.operators.pivot import pivot_ratings
 from panelspark.sources.exports import ingest_library_exports
 from panelspark.sources.meetings import ingest_meeting_log
@@ -54,9 +54,11 @@ def combine_sheet(matched: DataFrame, sheet: DataFrame, raters: DataFrame) -> Da
     with_sheet = attach_sheet(matched.withColumn("_item_ratings", F.col("ratings")), sheet)
     roster = club_roster(raters).select("club_id", F.col("names").alias("_names"))
     merged = with_sheet.withColumn("ratings", merge_maps(F.col("ratings"), F.col("_sheet"))).drop("_sheet")
-    return merged.join(roster, "club_id", "left").withColumn(
-        "panel_mean", registered_mean(F.col("ratings"), F.col("_names"))
-    ).drop("_names")
+    # The registered values are computed once into a column, then averaged.
+    with_values = merged.join(roster, "club_id", "left").withColumn(
+        "_reg", registered_values(F.col("ratings"), F.col("_names"))
+    )
+    return with_values.withColumn("panel_mean", mean_of(F.col("_reg"))).drop("_names", "_reg")
 
 
 def merged_rows(meeting_log: DataFrame, items: DataFrame, sheet: DataFrame, raters: DataFrame) -> DataFrame:
