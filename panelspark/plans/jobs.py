@@ -2,9 +2,10 @@
 
 Every job reads the whole input tables (parquet, one file or folder per
 table) and returns a lazy DataFrame; the caller writes or collects it.  The
-batch result and the dashboard rows are built once per session and folder
-and shared by the jobs that need them; the dashboard rows are materialised
-in the session's checkpoint folder.
+batch parts, the dashboard rows and the pair statistics are built once per
+session and folder and shared by the jobs that need them (materialised in
+the session's checkpoint folder); :func:`forget` drops them after the tables
+have changed.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ REPORT_DAY = dt.date(2027, 1, 1)
 
 _BATCH: dict[tuple[str, str], "SharedBatch"] = {}
 _ROWS: dict[tuple[str, str], DataFrame] = {}
+_PAIRS: dict[tuple[str, str], "corr_ops.PairCorrelation"] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
@@ -82,6 +84,13 @@ def batch_result(spark: SparkSession, folder: str) -> SharedBatch:
     return _BATCH[key]
 
 
+def forget(spark: SparkSession, folder: str) -> None:
+    """Drop the shared parts built for ``folder`` in this session, so the next job reads the tables again."""
+    key = _key(spark, folder)
+    for cache in (_BATCH, _ROWS, _PAIRS):
+        cache.pop(key, None)
+
+
 def dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
     key = _key(spark, folder)
     if key not in _ROWS:
@@ -238,9 +247,6 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.headline_metrics(*_rows_raters(spark, folder))
 
 
-_PAIRS: dict[tuple[str, str], corr_ops.PairCorrelation] = {}
-
-
 def pair_correlation(spark: SparkSession, folder: str) -> corr_ops.PairCorrelation:
     """Pair statistics shared by the three correlation questions, materialised once per session and folder."""
     key = _key(spark, folder)
