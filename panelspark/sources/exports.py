@@ -23,6 +23,7 @@ from panelspark.functions.text import (
     positive_or_null,
     whole_of,
 )
+from panelspark.session import broadcast_if_small
 from panelspark.tables import ensure_not_empty
 
 # The 24 fields of a library export file, in file order: header text and column name.
@@ -142,7 +143,9 @@ def ingest_library_exports(exports: DataFrame, raters: DataFrame, check_empty: b
         "original_publication_year", "number_of_pages", "exclusive_shelf",
     ]
     rows = distinct_export_rows(exports, needed)
-    mapping = file_rater_map(exports, raters)
+    # One row per file: broadcast under a size check, so a file holding a large
+    # share of all rows never becomes a hot join key.
+    mapping = broadcast_if_small(file_rater_map(exports, raters))
     # Each raw number is parsed once; the second projection derives from it.
     parsed = rows.join(mapping, "source_file").select(
         "club_id", "rater_id", "rater_name", "book_id",
