@@ -99,3 +99,20 @@ def test_rank_tolerance(spark):
                              (3, dt.date(2020, 1, 3), 2000, {}, 3.5, None), (4, dt.date(2020, 1, 4), 2000, {}, None, None)])
     got = {r.meeting_no: (r.position, r.percentile) for r in dashboard.item_rank_percentile(rows).collect()}
     assert got == {1: (1, 100), 2: (1, 100), 3: (3, 50), 4: (None, None)}
+
+
+def test_approximate_quartiles_rank_bound(spark):
+    import math
+    import random
+
+    rng = random.Random(11)
+    specs = [(i, dt.date(2020, 1, 1), 2000, {"Ana": 3.0}, round(rng.uniform(1, 5), 3), "Big") for i in range(1, 2001)]
+    rows = make_rows(spark, specs)
+    got = dashboard.approx_proposer_quantiles(rows, raters(spark)).filter(F.col("proposed_by") == "Big").first()
+    values = sorted(s[4] for s in specs)
+    n = len(values)
+    assert got.n == n
+    for p, v in ((0.25, got.q1), (0.5, got.median), (0.75, got.q3)):
+        target = math.ceil(p * n)
+        ranks = [i + 1 for i, x in enumerate(values) if x == v]
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
