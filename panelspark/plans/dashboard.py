@@ -1,7 +1,9 @@
 """Dashboard questions over the processed rows that have a meeting date.
 
-``dashboard_dataset`` is materialised once (written to the checkpoint
-folder) and every question reads it.  Questions answer for every club and
+``dashboard_dataset`` is the dated rows of the processed table; the jobs
+materialise the processed table once (a parquet table in the checkpoint
+folder) and every question reads it with column pruning and the date filter
+pushed into the scan.  Questions answer for every club and
 every row at once.  Per-row statistics are array expressions evaluated in
 place; per-club orderings use :mod:`panelspark.operators.ordering`, so a
 club holding most rows never becomes a single task.

@@ -92,9 +92,10 @@ def forget(spark: SparkSession, folder: str) -> None:
 
 
 def dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard rows: the dated rows of the materialised processed table (a pushed-down filter)."""
     key = _key(spark, folder)
     if key not in _ROWS:
-        _ROWS[key] = dashboard.materialised_dataset(batch_result(spark, folder).processed)
+        _ROWS[key] = dashboard.dashboard_dataset(batch_result(spark, folder).processed)
     return _ROWS[key]
 
 
