@@ -11,21 +11,25 @@ output is overwritten, so a rerun after a stop replaces it.
 from __future__ import annotations
 
 import argparse
+import sys
 
 from panelspark.plans import batch, jobs
 from panelspark.session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelspark", description="Panel-ratings batch job and questions")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--questions", default="", help="comma-separated job names from panelspark.plans.jobs")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
-    args = parser.parse_args(argv)
+    return parser
 
-    spark = build_session(args.master, "panelspark")
+
+def run(spark, argv: list[str]) -> None:
+    """Run the batch job and the questions named in ``argv`` on an existing session."""
+    args = _parser().parse_args(argv)
     shared = jobs.batch_result(spark, args.tables)
     result = batch.BatchResult(shared.combined, shared.items, shared.meeting_log, shared.processed, shared.unmatched,
                                shared.merged)
@@ -35,7 +39,15 @@ def main(argv: list[str] | None = None) -> None:
         if job is None or name.startswith("_"):
             raise SystemExit(f"unknown question: {name}")
         batch.save(job(spark, args.tables), f"{args.out.rstrip('/')}/{name}", args.format)
-    spark.stop()
+
+
+def main(argv: list[str] | None = None) -> None:
+    args, _ = _parser().parse_known_args(argv)
+    spark = build_session(args.master, "panelspark")
+    try:
+        run(spark, argv if argv is not None else sys.argv[1:])
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":
