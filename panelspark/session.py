@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
@@ -69,7 +72,14 @@ def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
 
 
 def _require_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    Only where driver and executors are one process may it be unset; a scratch
+    folder of this machine then serves all of them.
+    """
     folder = checkpoint_dir(spark)
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+        folder = use_checkpoint_dir_if_unset(spark, tempfile.mkdtemp(prefix="panelspark-ckpt-"))
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (a shared, reliable path) on the session"
