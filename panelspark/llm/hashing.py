@@ -75,11 +75,11 @@ def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             else:  # one word longer than a window: hashed piece by piece into one value
                 stop = np.flatnonzero(space[end:])
                 stop = end + int(stop[0]) if len(stop) else len(text)
-                value = np.uint64(stop - at)
+                value = np.array([stop - at], np.uint64)
                 for piece in range(at, stop, WINDOW):
                     part = text[piece:min(piece + WINDOW, stop)]
-                    value = mix(np.array([value + np.sum(_CODE[part] * _POWER[:len(part)])], np.uint64))[0]
-                hashes.append(np.array([value], np.uint64))
+                    value = mix(value + np.sum(_CODE[part] * _POWER[:len(part)], keepdims=True))
+                hashes.append(value)
                 starts.append(np.array([at]))
                 at = stop
                 continue
@@ -95,11 +95,17 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     if not len(words):
         return words
     if len(words) < size:
-        value = np.uint64(len(words))
-        for w in words:
-            value = mix(np.array([value * _STEP[2] + w], np.uint64))[0]
-        return np.array([value], np.uint64)
+        value = np.array([len(words)], np.uint64)
+        for i in range(len(words)):
+            value = mix(value * _STEP[2] + words[i:i + 1])
+        return value
     total = words[:len(words) - size + 1].copy()
     for i in range(1, size):
         total = total * _STEP[2] + words[i:len(words) - size + 1 + i]
     return np.unique(mix(total))
+
+
+def word_ends(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """End byte of the words that start at ``starts``."""
+    blank = np.append(np.flatnonzero(_SPACE[text]), len(text))
+    return blank[np.searchsorted(blank, starts)]

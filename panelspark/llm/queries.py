@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import bpe
+from panelspark.llm import bpe, quality, secret_scan
 from panelspark.llm.columns import n_words
 from panelspark.llm.mixing import mix_sources
+from panelspark.llm.near_text import near_groups
+from panelspark.llm.paragraphs import repeated_paragraphs
 from panelspark.llm.sharding import shard_by_bytes
 from panelspark.tables import read_table
 
@@ -48,3 +50,42 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes, next to its source's size and target."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", n_words(F.col("text")).alias("words"))
     return mix_sources(docs, F.col("words")).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that the quality classifier may learn from; a third of the ids is held out."""
+    return read_table(spark, folder, "labels").where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) != 1)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether its label was held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit(docs, training_labels(spark, folder))
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    return quality.score(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the patterns' finds, and all spans as text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "model")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and its group of near duplicates."""
+    groups = near_groups(read_table(spark, folder, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that repeats across documents, with its cluster and whether it is the one to keep."""
+    return repeated_paragraphs(read_table(spark, folder, "documents"))
