@@ -14,8 +14,10 @@ from panelspark.llm import bpe, quality, secret_scan
 from panelspark.llm.columns import n_words
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.near_text import near_groups
+from panelspark.llm.near_vectors import similar_vectors
 from panelspark.llm.paragraphs import repeated_paragraphs
 from panelspark.llm.sharding import shard_by_bytes
+from panelspark.llm.vector_search import top_k
 from panelspark.tables import read_table
 
 
@@ -89,3 +91,18 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph that repeats across documents, with its cluster and whether it is the one to keep."""
     return repeated_paragraphs(read_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's near duplicates within its label: how many, their component, and whether it is the one to keep."""
+    found = similar_vectors(read_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one, by inner product of the vectors in steps of 1/256."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = rows.where(finite).select(F.col("vec_id").alias("id"), F.transform("x", lambda x: F.floor(x * 256)).alias("v"))
+    found = top_k(vectors.where("id % 50 = 0"), vectors, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
