@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import bpe, quality, secret_scan
+from panelspark.llm import bpe, class_model, quality, secret_scan
 from panelspark.llm.columns import n_words
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.near_text import near_groups
@@ -106,3 +106,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = rows.where(finite).select(F.col("vec_id").alias("id"), F.transform("x", lambda x: F.floor(x * 256)).alias("v"))
     found = top_k(vectors.where("id % 50 = 0"), vectors, 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 chance of every document's text under single words and under word classes, learned from nine tenths of the ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0, F.lit(False))
+    model = class_model.fit(docs.where(~held_out))
+    return class_model.score(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
