@@ -20,6 +20,7 @@ KEYS = 24
 SMALL_BANDS = 12  # sets of up to 14 shingles
 SMALL_CELLS = 64
 STAR_ROUNDS = 2
+PAIRED_GROUP = 16
 
 
 def sketch_keys(found: np.ndarray, percent: int) -> np.ndarray:
@@ -89,6 +90,33 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _star(members: DataFrame, turn: int) -> DataFrame:
+    """Each member with one other of its key's group, the same for all."""
+    other = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "component")).alias("o"))
+    return members.join(other.select("key", F.col("o.id").alias("b"), F.col("o.n").alias("n_b"), F.col("o.component").alias("component_b")), "key")
+
+
+def _remaining(members: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Pairs within groups that are still open: all pairs of small groups, and of the small parts that a finer key makes of large ones.
+
+    The finer key is the least of a member's own keys in an order that differs from group to group, so two texts that
+    share many keys agree in it in some of their groups, and two that share one passage hardly ever.  Parts that stay large are copies of one text; a star joins them.
+    """
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
+
+    def every_pair(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("members") <= PAIRED_GROUP).drop("members")
+        other = rows.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+        return rows.join(other, "key").where("id < b")
+
+    groups = materialise(sized(members))
+    fine = groups.where(F.col("members") > PAIRED_GROUP).join(vertices.select("id", "keys"), "id").withColumn("turn", F.explode(F.array(F.lit(0), F.lit(1))))
+    least = F.array_min(F.transform("keys", lambda k: F.xxhash64(k, "key", "turn")))
+    parts = materialise(sized(fine.select(F.xxhash64("key", "turn", least).alias("key"), "id", "n", "component")))
+    return every_pair(groups).unionByName(every_pair(parts)).unionByName(_star(parts.where(F.col("members") > PAIRED_GROUP).drop("members"), STAR_ROUNDS))
+
+
 def linked_components(vertices: DataFrame, texts: Callable[[DataFrame], DataFrame], links: DataFrame | None, words: int, percent: int) -> DataFrame:
     """Components (``id``, ``component``) of vertices that are linked by similar texts, or already by ``links``.
 
@@ -96,7 +124,8 @@ def linked_components(vertices: DataFrame, texts: Callable[[DataFrame], DataFram
     Vertices that share a key are candidates, but pairs are not all compared: each
     candidate meets one vertex of its key's group, links are followed to components, and groups that
     still hold several components go on with another vertex.  What is open after two rounds is compared pair by
-    pair, so no link between components is lost, while a group of copies of any size costs a comparison or two each.
+    pair in groups of up to 16.  Larger groups share a common passage; they are first split by a second, finer
+    key, which similar texts share in several of their groups.  So the work follows the number of texts, whatever they share.
     """
     keyed = vertices.select(F.explode("keys").alias("key"), "id", "n")
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
@@ -104,12 +133,8 @@ def linked_components(vertices: DataFrame, texts: Callable[[DataFrame], DataFram
     known = materialise(texts(members.select("id").distinct()))
     components, tried = None, None
     for turn in range(STAR_ROUNDS + 1):
-        if turn < STAR_ROUNDS:
-            other = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "component")).alias("o"))
-            other = other.select("key", F.col("o.id").alias("b"), F.col("o.n").alias("n_b"), F.col("o.component").alias("component_b"))
-        else:
-            other = members.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-        pairs = members.join(other, "key").where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+        pairs = _star(members, turn) if turn < STAR_ROUNDS else _remaining(members, vertices)
+        pairs = pairs.where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
         pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
