@@ -73,7 +73,8 @@ def array_std(values: Column) -> Column:
     s1 = F.aggregate(v, F.lit(0.0), lambda a, x: a + x)
     s2 = F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x)
     var = (n * s2 - s1 * s1) / (n * (n - 1))
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+    equal = F.array_min(v) == F.array_max(v)
+    return F.when(n >= 2, F.when(equal, 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0)))))
 
 
 def array_spread(values: Column) -> Column:

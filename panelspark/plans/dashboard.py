@@ -29,7 +29,7 @@ from panelspark.operators.rows import (
     with_values,
 )
 from panelspark.plans.batch import ROW_KEY
-from panelspark.session import broadcast_if_small, materialise
+from panelspark.session import materialise
 
 
 
@@ -259,7 +259,7 @@ def with_rank_percentile(rows: DataFrame, tolerance: float = 0.001) -> DataFrame
         F.col("club_id").alias("_c"), F.col("panel_mean").alias("_v"),
         F.sum("_cnt").over(Window.partitionBy("club_id")).alias("n_rows"),
     )
-    table = broadcast_if_small(
+    table = materialise(
         table.join(positions.withColumnRenamed("club_id", "_c"), ["_c", "_v"], "left")
     )
     cond = (F.col("club_id") == F.col("_c")) & F.col("panel_mean").eqNullSafe(F.col("_v"))
@@ -296,16 +296,11 @@ def ranking_table(rows: DataFrame, num_partitions: int | None = None) -> DataFra
 
 
 def discrepancy_list(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Rows with both ratings, ordered per club by panel minus external rating.
-
-    The order uses the difference rounded to 9 decimals, so differences that
-    are equal in decimal terms tie (and fall to the row key) instead of being
-    split by binary rounding noise.
-    """
+    """Rows with both ratings, ordered per club by panel minus external rating; ties by the row key."""
     both = rows.filter(F.col("panel_mean").isNotNull() & F.col("external_rating").isNotNull()).select(
         *ROW_KEY, "title", (F.col("panel_mean") - F.col("external_rating")).alias("diff")
     )
-    order = [F.round("diff", 9).asc(), *key_order()]
+    order = [F.col("diff").asc(), *key_order()]
     return rank_in_groups(both, ["club_id"], order, "position", num_partitions)
 
 
@@ -327,7 +322,7 @@ def top_polarising(rows: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame
 
 def past_items(rows: DataFrame, as_of: str | dt.date, num_partitions: int | None = None) -> DataFrame:
     day = _as_of(as_of)
-    has_past = broadcast_if_small(rows.groupBy("club_id").agg(F.max(F.col("meeting_date") < day).alias("_has_past")))
+    has_past = materialise(rows.groupBy("club_id").agg(F.max(F.col("meeting_date") < day).alias("_has_past")))
     chosen = rows.join(has_past, "club_id").filter((F.col("meeting_date") < day) | ~F.col("_has_past"))
     slim = chosen.select(*ROW_KEY, "meeting_date", "title")
     order = [F.col("meeting_date").desc(), F.col("meeting_no").desc(), *key_order()[1:]]
@@ -375,7 +370,7 @@ def with_era(rows: DataFrame, span: int = 10) -> DataFrame:
         .agg(F.sum("panel_mean").alias("_s"), F.count("panel_mean").alias("_c"))
     )
     w = Window.partitionBy("club_id").orderBy("publication_year").rangeBetween(-span, span)
-    eras = broadcast_if_small(yearly.select(
+    eras = materialise(yearly.select(
         "club_id", "publication_year", F.sum("_s").over(w).alias("_es"), F.sum("_c").over(w).alias("_ec")
     ))
     joined = rows.join(eras, ["club_id", "publication_year"], "left")
@@ -411,7 +406,7 @@ def panel_trend(rows: DataFrame) -> DataFrame:
     pts = rows.filter(F.col("panel_mean").isNotNull()).select(
         *ROW_KEY, "meeting_date", "panel_mean", F.unix_date("meeting_date").cast("double").alias("_x")
     )
-    fit = broadcast_if_small(
+    fit = materialise(
         pts.groupBy("club_id")
         .agg(
             F.regr_slope("panel_mean", "_x").alias("slope_per_day"),
@@ -488,7 +483,7 @@ def proposer_stats(rows: DataFrame, raters: DataFrame, min_rated: int = 3) -> Da
 
 
 def _kept_values(rows: DataFrame, raters: DataFrame, min_rated: int) -> DataFrame:
-    kept = broadcast_if_small(proposer_stats(rows, raters, min_rated).select("club_id", F.col("proposed_by").alias("_pb")))
+    kept = materialise(proposer_stats(rows, raters, min_rated).select("club_id", F.col("proposed_by").alias("_pb")))
     vals = rows.filter(F.col("panel_mean").isNotNull()).select("club_id", "proposed_by", "panel_mean")
     kept = kept.withColumnRenamed("club_id", "_cl")
     cond = (F.col("club_id") == F.col("_cl")) & F.col("proposed_by").eqNullSafe(F.col("_pb"))

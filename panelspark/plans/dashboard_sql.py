@@ -152,7 +152,7 @@ FROM ds
 
 DISCREPANCY_LIST_SQL = PROCESSED_CTE + f"""
 SELECT {_K}, title, panel_mean - external_rating AS diff,
-  row_number() OVER (PARTITION BY club_id ORDER BY round(panel_mean - external_rating, 9) ASC, {_ORDER_KEYS})::INT
+  row_number() OVER (PARTITION BY club_id ORDER BY panel_mean - external_rating ASC, {_ORDER_KEYS})::INT
     AS position
 FROM ds WHERE panel_mean IS NOT NULL AND external_rating IS NOT NULL
 """

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.pivot import pivot_ratings
 from panelspark.plans.batch import PROCESSED_COLUMNS, RatingTables, processed_rows
-from panelspark.session import broadcast_if_small, materialise
+from panelspark.session import materialise
 from panelspark.sources.exports import COMBINED_COLUMNS, ingest_library_exports
 from panelspark.sources.meetings import ingest_meeting_log
 from panelspark.sources.overlay import ingest_overlay
@@ -65,7 +65,7 @@ def refresh_changed_exports(tables: RatingTables, previous_combined: DataFrame,
     current = materialise(ingest_library_exports(tables.library_exports, tables.raters, check_empty=False))
     previous_combined = previous_combined.select(*COMBINED_COLUMNS)
     changed = changed_files(previous_combined, current)
-    owners = broadcast_if_small(
+    owners = materialise(
         previous_combined.select("source_file", "rater_id", "club_id")
         .unionByName(current.select("source_file", "rater_id", "club_id"))
         .join(changed, "source_file", "left_semi")
@@ -116,7 +116,8 @@ def write_refresh(spark: SparkSession, result: RefreshResult, combined_path: str
     previous rows included); a bucket left without rows gets an empty
     partition, so its old rows stop being read.  The new rows depend on the
     stored tables being replaced, so they are first materialised in the
-    checkpoint folder.
+    checkpoint folder.  The combined table is written last: changes are found by
+    comparing with it, so a refresh that stopped on the way is done again in full.
     """
     touched_r = result.changed_raters.select(_bucket("rater_id", n_buckets).alias("_b")).distinct()
     combined = materialise(
@@ -127,11 +128,11 @@ def write_refresh(spark: SparkSession, result: RefreshResult, combined_path: str
         result.processed.join(touched_c, _bucket("club_id", n_buckets) == F.col("_b"), "left_semi")
     )
     emptied = materialise(touched_r.join(combined.select(_bucket("rater_id", n_buckets).alias("_b")), "_b", "left_anti"))
+    _write_buckets(processed, "club_id", ["club_id", "meeting_no"], processed_path, n_buckets, dynamic=True)
     _write_buckets(combined, "rater_id", ["rater_id", "book_id"], combined_path, n_buckets, dynamic=True)
     empty = spark.createDataFrame([], combined.schema)
     for row in emptied.toLocalIterator():
         empty.write.mode("overwrite").parquet(f"{combined_path.rstrip('/')}/bucket={row['_b']}")
-    _write_buckets(processed, "club_id", ["club_id", "meeting_no"], processed_path, n_buckets, dynamic=True)
 
 
 def write_state(spark: SparkSession, combined: DataFrame, processed: DataFrame, combined_path: str,

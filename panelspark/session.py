@@ -107,26 +107,5 @@ def checkpoint_partitions(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Largest row count of a per-group table (one row per club, per club and value, ...)
-# that is broadcast to every task; larger tables are joined with a shuffle, where
-# adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` computed once (cached), and marked for broadcast when its counted rows are at most ``max_rows``.
-
-    Used for per-group tables derived from large data, whose size the planner
-    cannot estimate before they are computed.  The table is cached rather
-    than checkpointed: it is small, and a lost block is recomputed from its
-    lineage.
-    """
-    from pyspark import StorageLevel
-    from pyspark.sql import functions as F
-
-    small = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -30,8 +30,12 @@ def start_export_ingest(spark: SparkSession, source: str, pattern: str | None, r
     once = rows.select(*NEEDED).dropDuplicates(["source_file", "book_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        combined = ingest_library_exports(batch, raters, check_empty=False)
-        combined.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+        batch.persist()  # read twice; without it the de-duplication would run twice
+        try:
+            combined = ingest_library_exports(batch, raters, check_empty=False)
+            combined.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+        finally:
+            batch.unpersist()
 
     writer = once.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
