@@ -49,7 +49,7 @@ def _draw(a: Column, b: Column, seed: int) -> Column:
 
 
 def _large_first(a: Column, b: Column) -> Column:
-    """Large rows settle while there is much to trade with, so what stays in hand at the end is small."""
+    """The largest rows first, so that rows of like size meet; equal sizes by hash, so that reruns agree."""
     return F.when(a["s"] > b["s"], -1).when(a["s"] < b["s"], 1).when(a["h"] < b["h"], -1).when(a["h"] > b["h"], 1).otherwise(0)
 
 
