@@ -99,10 +99,15 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
         for i in range(len(words)):
             value = mix(value * _STEP[2] + words[i:i + 1])
         return value
+    return np.unique(ordered_shingles(words, size))
+
+
+def ordered_shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the run of ``size`` words that starts at each word; there must be ``size`` words at least."""
     total = words[:len(words) - size + 1].copy()
     for i in range(1, size):
         total = total * _STEP[2] + words[i:len(words) - size + 1 + i]
-    return np.unique(mix(total))
+    return mix(total)
 
 
 def word_ends(text: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -1,4 +1,8 @@
-"""Repeated passages: paragraphs that stand, exactly or nearly, in several documents."""
+"""Repeated passages: paragraphs that stand, exactly or nearly, in several documents.
+
+Paragraphs are lines, and also stretches that the words themselves mark out, so that a passage
+pasted into other text, or wrapped over short lines, is found as well.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.columns import small_batches
-from panelspark.llm.hashing import byte_rows, mix, shingles, word_hashes
+from panelspark.llm.hashing import byte_rows, mix, ordered_shingles, shingles, word_hashes
 from panelspark.llm.near_text import linked_components
 from panelspark.session import materialise
 
 LEAST_WORDS = 40
+PASTED_WORDS = 50
 MOST_KEYS = 40
+STRETCH = 1 << 16
 
 
 def bands_for(similarity: float, recall: float = 0.999, unlike: float = 0.2, accident: float = 0.05) -> tuple[int, int]:
@@ -27,19 +33,44 @@ def bands_for(similarity: float, recall: float = 0.999, unlike: float = 0.2, acc
     raise ValueError(f"no {MOST_KEYS} bands reach a recall of {recall} at a similarity of {similarity}")
 
 
-def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: int, least_words: int) -> DataFrame:
-    """Each paragraph (a line) of ``least_words`` words or more: document, place in bytes, set size, set hash as ``id``, and band keys."""
+def marked_stretches(hashes: np.ndarray, words: int, length: int, pasted: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of stretches of ``length`` words, chosen by content alone, and a hash of each one's shingles.
+
+    A stretch begins at the least shingle hash of every ``pasted - length + 1`` shingles in a row.  So two texts
+    that share ``pasted`` words in a row always have an equal stretch, wherever those words stand.
+    """
+    if len(hashes) < max(pasted, words):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    runs = ordered_shingles(hashes, words)
+    views = np.lib.stride_tricks.sliding_window_view(runs, pasted - length + 1)
+    first = np.unique(np.concatenate([views[i:i + STRETCH].argmin(1) + np.arange(i, min(i + STRETCH, len(views))) for i in range(0, len(views), STRETCH)]))
+    held = length - words + 1
+    first = first[first + held <= len(runs)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(runs, dtype=np.uint64)])
+    return first, mix(sums[first + held] - sums[first]).view(np.int64)
+
+
+def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: int, least_words: int, pasted_words: int) -> DataFrame:
+    """Each line of ``least_words`` words or more: document, place in bytes, set size, set hash as ``id``, band keys and text.
+
+    The marked stretches of each text follow as rows without keys and text.
+    """
     bands, rows = bands_for(percent / 100)
     rng = np.random.default_rng(11)
     twist = rng.integers(1, 1 << 63, (bands * rows, 1), dtype=np.uint64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], [], [], [], [], []]
+            out: list[list] = [[], [], [], [], [], [], []]
+            marked: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(4)]
             for doc, raw in zip(batch.column(0).to_pylist(), byte_rows(batch.column(1))):
                 hashes, starts = word_hashes(raw)
                 if len(hashes) < least_words:
                     continue
+                first, whole = marked_stretches(hashes, words, least_words, pasted_words)
+                bounds = np.append(starts, len(raw))
+                for column, value in zip(marked, (np.full(len(first), doc), bounds[first], bounds[first + least_words], whole)):
+                    column.append(value)
                 lines = np.concatenate([[0], np.flatnonzero(raw == 10) + 1, [len(raw)]])
                 at = np.searchsorted(starts, lines)
                 for i in np.flatnonzero(np.diff(at) >= least_words).tolist():
@@ -53,34 +84,64 @@ def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: in
                         band = mix(band + low[:, r])
                     line = raw[lines[i]:lines[i + 1]].tobytes()
                     whole = int(mix(np.array([found.sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0])
-                    for column, value in zip(out, (doc, int(lines[i]), int(lines[i + 1]), int(at[i + 1] - at[i]), len(found), whole, band.view(np.int64), line.decode("utf-8", "replace"))):
+                    for column, value in zip(out, (doc, int(lines[i]), int(lines[i + 1]), len(found), whole, band.view(np.int64), line.decode("utf-8", "replace"))):
                         column.append(value)
-            kinds = [pa.int64()] * 6 + [pa.list_(pa.int64()), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], ["doc_id", "start", "end", "n_words", "n", "id", "keys", "text"])
+            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.string()]
+            names = ["doc_id", "start", "end", "n", "id", "keys", "text"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names)
+            doc, start, end, whole = (pa.array(np.concatenate(c), pa.int64()) for c in marked)
+            size = pa.array(np.full(len(doc), least_words - words + 1), pa.int64())
+            yield pa.RecordBatch.from_arrays([doc, start, end, size, whole, *(pa.nulls(len(doc), k) for k in kinds[5:])], names)
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(
-        describe, "doc_id long, start long, end long, n_words long, n long, id long, keys array<long>, text string")
+        describe, "doc_id long, start long, end long, n long, id long, keys array<long>, text string")
+
 
+def _repeated(places: DataFrame) -> DataFrame:
+    """Places whose cluster stands in several documents, and whether each is its cluster's first."""
+    clusters = places.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last")
+    return places.join(clusters, "cluster").select(
+        "doc_id", "start", "end", "cluster", (F.struct("doc_id", "start") == F.col("first")).alias("kept"))
 
-def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every paragraph that repeats across documents.
 
-    Columns: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``n_words``, ``cluster``, and ``kept``, which is true for the
+def _joined(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The repeated lines, and the repeated stretches outside them with those that overlap joined to one passage.
+
+    The windows hold the finds of one document.
+    """
+    so_far = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_line = F.coalesce(F.max(F.when(F.col("line"), F.col("end"))).over(so_far) >= F.col("end"), F.lit(False))
+    found = lines.withColumn("line", F.lit(True)).unionByName(stretches.withColumn("line", F.lit(False)))
+    found = found.withColumn("in_line", in_line).where("line or not in_line")
+    run = Window.partitionBy("doc_id", "line", "kept").orderBy("start", "end")
+    begins = F.col("line") | F.coalesce(F.col("start") > F.max("end").over(run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    passage = F.sum(F.col("begins").cast("int")).over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return found.withColumn("begins", begins).withColumn("passage", passage).groupBy("doc_id", "line", "kept", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster")
+    ).select("doc_id", "start", "end", "cluster", "kept")
+
+
+def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
+                        least_words: int = LEAST_WORDS, pasted_words: int = PASTED_WORDS) -> DataFrame:
+    """Every passage that repeats across documents.
+
+    Columns: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``cluster``, and ``kept``, which is true for the
     first place, by document and start, of each cluster: the others are what a clean-up removes.
 
-    Paragraphs are lines of ``least_words`` words or more.  They link when at least ``percent`` of their distinct
-    ``words``-word shingles are common to both, counted exactly for paragraphs that collide in a MinHash band; clusters are
-    the components of these links.  Null and empty texts, and rows without an id, have no paragraphs.
+    Lines of ``least_words`` words or more link when at least ``percent`` of their distinct
+    ``words``-word shingles are common to both, counted exactly for lines that collide in a MinHash band; clusters are
+    the components of these links.  ``pasted_words`` words in a row that are common to two documents are always found, also inside
+    other text and over several lines, by stretches of ``least_words`` words with equal shingles.  Null and empty texts, and rows without an id, have no passages.
     """
     small_batches(docs.sparkSession)
-    found = materialise(paragraph_sets(docs.where(F.col(key).isNotNull()), key, text, words, percent, least_words))
-    vertices = found.groupBy("id").agg(F.any_value("n").alias("n"), F.any_value("keys").alias("keys"))
+    found = materialise(paragraph_sets(docs.where(F.col(key).isNotNull()), key, text, words, percent, least_words, pasted_words))
+    lines = found.where("keys is not null")
+    vertices = lines.groupBy("id").agg(F.any_value("n").alias("n"), F.any_value("keys").alias("keys"))
 
     def texts(ids: DataFrame) -> DataFrame:
-        return found.select("id", "text").join(ids, "id").groupBy("id").agg(F.min("text").alias("text"))
+        return lines.select("id", "text").join(ids, "id").groupBy("id").agg(F.min("text").alias("text"))
 
     components = linked_components(vertices, texts, None, words, percent)
-    placed = found.drop("keys", "text", "n").join(components, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
-    clusters = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last")
-    return placed.join(clusters, "cluster").select(
-        "doc_id", "start", "end", "n_words", "cluster", (F.struct("doc_id", "start") == F.col("first")).alias("kept"))
+    placed = lines.drop("keys", "text", "n").join(components, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
+    stretches = found.where("keys is null").withColumn("cluster", F.col("id"))
+    return _joined(_repeated(placed), _repeated(stretches))
