@@ -98,8 +98,12 @@ def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: in
 
 
 def _repeated(places: DataFrame) -> DataFrame:
-    """Places whose cluster stands in several documents, and whether each is its cluster's first."""
-    clusters = places.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last")
+    """Places whose cluster stands in several documents, and whether each is its cluster's first.
+
+    The clusters are written first: a join of two plain tables can be split where one passage holds most places.
+    """
+    clusters = places.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    clusters = materialise(clusters.where("first.doc_id != last"))
     return places.join(clusters, "cluster").select(
         "doc_id", "start", "end", "cluster", (F.struct("doc_id", "start") == F.col("first")).alias("kept"))
 
