@@ -157,6 +157,12 @@ def resep_semicolon_exports(spark: SparkSession, folder: str) -> DataFrame:
     return repair.resep_semicolon_exports(read_table(spark, folder, "export_text"))
 
 
+def ingest_all_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Combined rows of every registered rater, also of those whose export exists only as a messy file."""
+    repaired = repair_quoted_exports(spark, folder).unionByName(resep_semicolon_exports(spark, folder))
+    return exports.with_repaired_exports(batch_result(spark, folder).combined, repaired, _raters(spark, folder))
+
+
 # ---------------------------------------------------------------- batch job
 
 
@@ -168,6 +174,13 @@ def process_club_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return batch_result(spark, folder).processed
 
 
+def process_all_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed club table with the ratings of repaired exports included."""
+    b = batch_result(spark, folder)
+    items = build_items(materialise(ingest_all_exports(spark, folder)))
+    return batch.processed_rows(b.meeting_log, items, overlay.ingest_overlay(b.tables.overlay_ratings), b.tables.raters)
+
+
 def unmatched_meetings(spark: SparkSession, folder: str) -> DataFrame:
     return batch_result(spark, folder).unmatched
 

@@ -167,6 +167,15 @@ def ingest_library_exports(exports: DataFrame, raters: DataFrame, check_empty: b
     )
 
 
+def with_repaired_exports(combined: DataFrame, repaired: DataFrame, raters: DataFrame) -> DataFrame:
+    """Combined rows, completed by the repaired exports of raters who have no row there.
+
+    A rater whose file was delivered in both forms is counted once, by the clean form.
+    """
+    added = ingest_library_exports(repaired, raters, check_empty=False)
+    return combined.unionByName(added.join(combined.select("rater_id").distinct(), "rater_id", "left_anti"))
+
+
 def ingest_read_shelf(exports: DataFrame, check_empty: bool = True) -> DataFrame:
     """Rows on the 'read' shelf of every file, other numbers left as text."""
     if check_empty:

@@ -10,29 +10,29 @@ from panelspark.sources.csv_tables import meetings_from_csv, read_csv_text, shee
 from panelspark.sources.meetings import ingest_meeting_log
 from panelspark.sources.overlay import ingest_overlay
 
-LOG_MAPPING = {"Nummer": "meeting_no", "Datum": "meeting_date", "Boek": "book_title", "Auteur": "book_author",
-               "Wie heeft gekozen?": "proposed_by", "Locatie": "location"}
+LOG_MAPPING = {"Evening": "meeting_no", "Held on": "meeting_date", "Novel": "book_title", "Writer": "book_author",
+               "Host": "proposed_by", "Venue": "location"}
 
 
 def test_log_csv_with_short_last_line(spark, scratch):
     # Made-up log in a club's own headers; the last line lacks its trailing empty field.
     text = (
-        "Datum,Nummer,Boek,Auteur,# pagina's,Wie heeft gekozen?,Locatie,\n"
-        "01/01/2020,1,Sample Book,Sample Author,,Member A,Location A,\n"
-        "2/15/2021,2,Another Book ,Another Author,,Member B,Location B"
+        "Novel,Writer,Host,Held on,Evening,Venue,Snacks\n"
+        "The Salt Road,Ines Vela,Orla,11/03/2018,31,Old mill,figs\n"
+        "Glass Orchard ,\"Tarn, Joss\",Pim,4/9/2019,32,Library attic"
     )
     with open(f"{scratch}/log.csv", "w", encoding="utf-8") as fh:
         fh.write(text)
     log = ingest_meeting_log(meetings_from_csv(spark, f"{scratch}/log.csv", 1, LOG_MAPPING))
     rows = sorted(log.collect(), key=lambda r: r.meeting_no)
-    assert [r.meeting_date for r in rows] == [dt.date(2020, 1, 1), dt.date(2021, 2, 15)]
-    assert rows[1].title == "Another Book" and rows[0].proposed_by == "Member A"
+    assert [r.meeting_date for r in rows] == [dt.date(2018, 11, 3), dt.date(2019, 4, 9)]
+    assert rows[1].title == "Glass Orchard" and rows[1].author == "Tarn, Joss" and rows[0].proposed_by == "Orla"
     assert log.columns == ["club_id", "meeting_no", "meeting_date", "title", "author", "proposed_by", "location"]
 
 
 def test_missing_header_fails(spark, scratch):
     with open(f"{scratch}/log.csv", "w", encoding="utf-8") as fh:
-        fh.write("Datum,Boek\n1/1/2020,X\n")
+        fh.write("Held on,Novel\n6/2/2017,The Salt Road\n")
     with pytest.raises(ValueError):
         meetings_from_csv(spark, f"{scratch}/log.csv", 1, LOG_MAPPING)
 
@@ -40,8 +40,8 @@ def test_missing_header_fails(spark, scratch):
 def test_wide_sheet_with_bom(spark, scratch):
     # Made-up sheet with a byte-order mark and a blank cell.
     with open(f"{scratch}/sheet.csv", "w", encoding="utf-8") as fh:
-        fh.write("﻿title,author,Ana,Ben\nSample Book ,Sample Author,4,\n")
+        fh.write("﻿title,author,Orla,Pim\nThe Salt Road ,Ines Vela,2,\n")
     sheet = ingest_overlay(sheet_from_wide(read_csv_text(spark, f"{scratch}/sheet.csv"), 1))
     got = sorted((r.rater_name, r.rating) for r in sheet.collect())
-    assert got == [("Ana", 4.0), ("Ben", None)]
-    assert {r.title for r in sheet.collect()} == {"Sample Book"}
+    assert got == [("Orla", 2.0), ("Pim", None)]
+    assert {r.title for r in sheet.collect()} == {"The Salt Road"}

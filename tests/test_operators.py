@@ -23,26 +23,26 @@ RATERS_DDL = "rater_id long, club_id long, display_name string, list_order int,
 
 def test_pivot_means(spark):
     rows = [
-        (1, 1, "A", 7, "Sample Book", "Sample Author", 5.0, 4.5, 2020, 250, "read", "f1"),
-        (1, 2, "B", 7, "Sample Book", "Sample Author", 4.0, 4.7, 2020, 300, "read", "f2"),
+        (1, 1, "A", 7, "The Salt Road", "Ines Vela", 2.0, 3.25, 1987, 412, "read", "f1"),
+        (1, 2, "B", 7, "The Salt Road", "Ines Vela", 3.0, 3.75, 1987, 398, "read", "f2"),
         (1, 3, "C", 8, "Lonely", "X", None, 3.0, None, None, "to-read", "f3"),
     ]
     items = {r.title: r for r in pivot_ratings(spark.createDataFrame(rows, COMBINED_DDL)).collect()}
-    s = items["Sample Book"]
-    assert s.ratings == {"A": 5.0, "B": 4.0} and s.n_raters == 2 and s.panel_mean == 4.5
-    assert abs(s.external_rating - 4.6) < 1e-12 and s.pages == 275.0
+    s = items["The Salt Road"]
+    assert s.ratings == {"A": 2.0, "B": 3.0} and s.n_raters == 2 and s.panel_mean == 2.5
+    assert s.external_rating == 3.5 and s.pages == 405.0
     lonely = items["Lonely"]
     assert lonely.ratings == {} and lonely.n_raters == 0 and lonely.panel_mean is None
-    wide = to_wide(pivot_ratings(spark.createDataFrame(rows, COMBINED_DDL)), ["A", "B", "Z"]).filter("title = 'Sample Book'")
-    assert wide.select("A", "B", "Z").first() == (5.0, 4.0, None)
+    wide = to_wide(pivot_ratings(spark.createDataFrame(rows, COMBINED_DDL)), ["A", "B", "Z"]).filter("title = 'The Salt Road'")
+    assert wide.select("A", "B", "Z").first() == (2.0, 3.0, None)
 
 
 def _items(spark):
     rows = [
-        (1, "Sample Book", "Sample Author", 2020, 4.5, 300.0, {"A": 4.0}, 1, 4.0),
-        (1, "Another Book", "Another Author", 2019, 4.0, 250.0, {"A": 3.0}, 1, 3.0),
-        (1, "another book", "Other Author", 2001, 3.0, 100.0, {"B": 2.0}, 1, 2.0),
-        (2, "Sample Book", "Sample Author", 2020, 4.5, 300.0, {}, 0, None),
+        (1, "The Salt Road", "Ines Vela", 1987, 3.5, 405.0, {"A": 4.0}, 1, 4.0),
+        (1, "Glass Orchard", "Joss Tarn", 2003, 4.1, 188.0, {"A": 3.0}, 1, 3.0),
+        (1, "glass orchard", "Mira Oss", 1964, 2.9, 96.0, {"B": 2.0}, 1, 2.0),
+        (2, "The Salt Road", "Ines Vela", 1987, 3.5, 405.0, {}, 0, None),
     ]
     ddl = ("club_id long, title string, author string, publication_year long, external_rating double, pages double, "
            "ratings map<string,double>, n_raters long, panel_mean double")
@@ -51,9 +51,9 @@ def _items(spark):
 
 def _log(spark):
     rows = [
-        (1, 1, None, "sample book", "Sample Author", "A", None),
-        (1, 2, None, "Non-Matching Book", "Unknown", "B", None),
-        (1, 3, None, "ANOTHER BOOK", "Another Author", "A", None),
+        (1, 1, None, "the salt road", "Ines Vela", "A", None),
+        (1, 2, None, "A Book Nobody Owns", "No One", "B", None),
+        (1, 3, None, "GLASS ORCHARD", "Joss Tarn", "A", None),
         (1, 4, None, None, None, None, None),
     ]
     return spark.createDataFrame(rows, LOG_DDL)
@@ -75,13 +75,13 @@ def test_match_fans_out_and_ignores_null_titles(spark):
 
 
 def test_sheet_merge_base_wins(spark):
-    log = spark.createDataFrame([(1, 1, None, "Sample Book", "S", "A", None)], LOG_DDL)
-    items = _items(spark).filter("club_id = 1 and title = 'Sample Book'").withColumn(
+    log = spark.createDataFrame([(1, 1, None, "The Salt Road", "S", "A", None)], LOG_DDL)
+    items = _items(spark).filter("club_id = 1 and title = 'The Salt Road'").withColumn(
         "ratings", F.create_map(F.lit("A"), F.lit(4.0))
     )
     sheet = spark.createDataFrame(
-        [(1, "SAMPLE BOOK ", "S", "A", 1.0), (1, "sample book", "S", "B", 2.0), (1, "sample book", "S", "B", 4.0),
-         (1, "sample book", "S", "C", None), (1, "sample book", "S", "Guest", 5.0)],
+        [(1, "THE SALT ROAD ", "S", "A", 1.0), (1, "the salt road", "S", "B", 2.0), (1, "the salt road", "S", "B", 4.0),
+         (1, "the salt road", "S", "C", None), (1, "the salt road", "S", "Guest", 5.0)],
         SHEET_DDL,
     )
     raters = spark.createDataFrame(

@@ -15,6 +15,7 @@ from panelspark.sources.exports import (
     ingest_library_exports,
     ingest_read_shelf,
     read_export_csv_dir,
+    with_repaired_exports,
 )
 from panelspark.sources.meetings import ingest_meeting_log
 from panelspark.sources.overlay import ingest_overlay
@@ -36,9 +37,9 @@ def write_csv(folder, name, lines):
 @pytest.fixture
 def export_dir(scratch):
     # Made-up export files; the third name holds a space and a '+'.
-    write_csv(scratch, "ana_library_export.csv", [export_line(1, "Sample Book", "Sample Author", 5, 4.5, 2020, 300, "read")])
-    write_csv(scratch, "ben_library_export.csv", [export_line(2, "Another Book", "Another Author", 4, 4.0, 2019, 250, "read")])
-    write_csv(scratch, "cy d+e_library_export.csv", [export_line(3, "Unread  Book", "Some Author", 0, 3.5, 2018, 200, "to-read")])
+    write_csv(scratch, "ana_library_export.csv", [export_line(71, "The Salt Road", "Ines Vela", 2, 3.25, 1987, 412, "read")])
+    write_csv(scratch, "ben_library_export.csv", [export_line(72, "Glass Orchard", "Joss Tarn", 3, 4.1, 2003, 188, "read")])
+    write_csv(scratch, "cy d+e_library_export.csv", [export_line(73, "Winter  Ferry", "Mira Oss", 0, 2.9, 1964, 96, "to-read")])
     return scratch
 
 
@@ -59,15 +60,26 @@ def test_csv_folder_with_provenance(spark, export_dir):
     assert files == {"ana_library_export.csv", "ben_library_export.csv", "cy d+e_library_export.csv"}
     combined = ingest_library_exports(rows, registry(spark, export_dir))
     got = {r.title: r for r in combined.collect()}
-    assert set(got) == {"Sample Book", "Another Book", "Unread Book"}
-    assert got["Unread Book"].rating is None and got["Unread Book"].author == "Some Author"
-    assert got["Unread Book"].rater_name == "Cy"  # the file name with a space and '+' maps to its rater
-    assert got["Sample Book"].rating == 5.0 and got["Sample Book"].pages == 300
+    assert set(got) == {"The Salt Road", "Glass Orchard", "Winter Ferry"}
+    assert got["Winter Ferry"].rating is None and got["Winter Ferry"].author == "Mira Oss"
+    assert got["Winter Ferry"].rater_name == "Cy"  # the file name with a space and '+' maps to its rater
+    assert got["The Salt Road"].rating == 2.0 and got["The Salt Road"].pages == 412
+
+
+def test_repaired_exports_fill_in_for_missing_raters(spark, export_dir):
+    raters = registry(spark, export_dir)
+    exports = read_export_csv_dir(spark, export_dir)
+    combined = ingest_library_exports(exports.filter("source_file not like '%ben%'"), raters)
+    # Ana's file was delivered twice, Ben's only as a messy file; the last file belongs to nobody.
+    repaired = exports.filter("source_file not like '%cy%'").unionByName(exports.withColumn("source_file", F.lit("/x/nobody.csv")))
+    found = with_repaired_exports(combined, repaired, raters)
+    assert found.columns == combined.columns
+    assert sorted((r.rater_name, r.title) for r in found.collect()) == [("Ana", "The Salt Road"), ("Ben", "Glass Orchard"), ("Cy", "Winter Ferry")]
 
 
 def test_read_shelf_only(spark, export_dir):
     shelf = ingest_read_shelf(read_export_csv_dir(spark, export_dir))
-    assert {r.title for r in shelf.collect()} == {"Sample Book", "Another Book"}
+    assert {r.title for r in shelf.collect()} == {"The Salt Road", "Glass Orchard"}
 
 
 def test_empty_folder_fails(spark, scratch):
@@ -95,9 +107,9 @@ def test_longest_registered_file_wins(spark):
 
 def test_meeting_log(spark):
     rows = [
-        (1, 1, "01/01/2020", "Sample Book ", "Sample Author", None, "Member A", "Location A", None, dt.datetime(2020, 1, 2)),
-        (1, 2, "2/15/2021", "Another Book", "Another Author", None, " Member B", None, None, dt.datetime(2021, 2, 16)),
-        (1, 2, "2/15/2021", "Another Book", "Another Author", None, " Member B", None, None, dt.datetime(2021, 2, 16)),
+        (1, 1, "11/03/2018", "The Salt Road ", "Ines Vela", None, "Orla", "Old mill", None, dt.datetime(2020, 1, 2)),
+        (1, 2, "4/9/2019", "Glass Orchard", "Joss Tarn", None, " Pim", None, None, dt.datetime(2021, 2, 16)),
+        (1, 2, "4/9/2019", "Glass Orchard", "Joss Tarn", None, " Pim", None, None, dt.datetime(2021, 2, 16)),
         (1, 3, None, "  ", None, None, "", None, None, dt.datetime(2021, 2, 16)),
     ]
     ddl = ("club_id long, meeting_no long, meeting_date string, book_title string, book_author string, page_count string, "
@@ -106,8 +118,8 @@ def test_meeting_log(spark):
     assert log.columns == ["club_id", "meeting_no", "meeting_date", "title", "author", "proposed_by", "location"]
     got = {r.meeting_no: r for r in log.collect()}
     assert len(got) == 3
-    assert got[1].meeting_date == dt.date(2020, 1, 1) and got[2].meeting_date == dt.date(2021, 2, 15)
-    assert got[1].title == "Sample Book" and got[2].proposed_by == "Member B"
+    assert got[1].meeting_date == dt.date(2018, 11, 3) and got[2].meeting_date == dt.date(2019, 4, 9)
+    assert got[1].title == "The Salt Road" and got[2].proposed_by == "Pim"
     assert got[3].title is None and got[3].proposed_by is None and got[3].meeting_date is None
 
 
