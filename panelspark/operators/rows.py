@@ -82,14 +82,14 @@ def array_spread(values: Column) -> Column:
     return F.when(F.size(values) > 0, F.array_max(values) - F.array_min(values))
 
 
-def registered_entries(rows: DataFrame, raters: DataFrame, keys: list[str], skip_zero: bool = False) -> DataFrame:
-    """Long form: one row per (row, registered rater entry) with the rater's list order."""
-    r = with_roster(rows, raters)
-    entries = r.select(*keys, "_names", "_orders", F.explode("ratings").alias("rater_name", "rating"))
-    cond = F.array_contains("_names", F.col("rater_name")) & F.col("rating").isNotNull()
-    if skip_zero:
-        cond = cond & (F.col("rating") != 0)
-    pos = F.array_position("_names", F.col("rater_name"))
-    return entries.filter(cond).select(
-        *keys, "rater_name", "rating", F.element_at("_orders", pos.cast("int")).alias("list_order")
-    )
+def stats_by_rater(rows: DataFrame, raters: DataFrame, *stats: Column, skip_zero: bool = False) -> DataFrame:
+    """``stats`` over the ``rating`` entries of each registered rater: club_id, rater_name, the stats and list_order.
+
+    Entries are aggregated by (club, rater) before the registry is joined, so
+    partial sums leave each task, and a club holding most rows is no single join task.
+    """
+    entries = rows.select("club_id", F.explode("ratings").alias("rater_name", "rating"))
+    rated = F.col("rating").isNotNull()
+    per_rater = entries.filter(rated & (F.col("rating") != 0) if skip_zero else rated).groupBy("club_id", "rater_name").agg(*stats)
+    names = raters.groupBy("club_id", F.col("display_name").alias("rater_name")).agg(F.min("list_order").alias("list_order"))
+    return per_rater.join(names, ["club_id", "rater_name"])

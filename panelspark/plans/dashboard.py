@@ -24,7 +24,7 @@ from panelspark.operators.rows import (
     array_mean,
     array_spread,
     array_std,
-    registered_entries,
+    stats_by_rater,
     with_roster,
     with_values,
 )
@@ -39,15 +39,10 @@ def key_order() -> list[Column]:
 
 
 def dashboard_dataset(processed: DataFrame) -> DataFrame:
-    """Processed rows that have a meeting date (lazy; see :func:`materialised_dataset`)."""
+    """Processed rows that have a meeting date (lazy)."""
     return processed.filter(F.col("meeting_date").isNotNull())
 
 
-def materialised_dataset(processed: DataFrame) -> DataFrame:
-    """The dashboard rows written once to the checkpoint folder and reused by every question."""
-    return materialise(dashboard_dataset(processed))
-
-
 def _as_of(as_of: str | dt.date) -> Column:
     return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
 
@@ -57,20 +52,19 @@ def _as_of(as_of: str | dt.date) -> Column:
 
 def rater_stats(rows: DataFrame, raters: DataFrame) -> DataFrame:
     """Per club and registered rater: n, mean, sample std, min and max of their entries."""
-    e = registered_entries(rows, raters, ROW_KEY)
-    return e.groupBy("club_id", "rater_name").agg(
+    return stats_by_rater(
+        rows, raters,
         F.count(F.lit(1)).alias("n"),
         F.avg("rating").alias("mean_rating"),
         F.stddev_samp("rating").alias("std_rating"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
-    )
+    ).drop("list_order")
 
 
 def rater_order(rows: DataFrame, raters: DataFrame) -> DataFrame:
     """Raters by mean rating (zeros skipped), with a 0-1 colour score and their position."""
-    e = registered_entries(rows, raters, ROW_KEY, skip_zero=True)
-    means = e.groupBy("club_id", "rater_name").agg(F.avg("rating").alias("mean_rating"))
+    means = stats_by_rater(rows, raters, F.avg("rating").alias("mean_rating"), skip_zero=True)
     w = Window.partitionBy("club_id").orderBy(F.col("mean_rating").asc(), F.col("rater_name").asc())
     return means.select(
         "club_id",
@@ -82,20 +76,18 @@ def rater_order(rows: DataFrame, raters: DataFrame) -> DataFrame:
 
 
 def rating_histogram_exact(rows: DataFrame, raters: DataFrame) -> DataFrame:
-    e = registered_entries(rows, raters, ROW_KEY)
-    return e.groupBy("club_id", "rater_name").agg(
-        *[F.count(F.when(F.col("rating") == k, F.lit(1))).alias(f"n{k}") for k in range(1, 6)]
-    )
+    return stats_by_rater(
+        rows, raters, *[F.count(F.when(F.col("rating") == k, F.lit(1))).alias(f"n{k}") for k in range(1, 6)]
+    ).drop("list_order")
 
 
 def rating_histogram_binned(rows: DataFrame, raters: DataFrame) -> DataFrame:
     """Five unit bins centred on 1..5 (bin 5 also holds 5.5); every bin listed for every rater."""
-    e = registered_entries(rows, raters, ROW_KEY, skip_zero=True)
     v = F.col("rating")
     in_range = (v >= 0.5) & (v <= 5.5)
     bin_of = F.when(in_range, F.when(v >= 4.5, 5).when(v >= 3.5, 4).when(v >= 2.5, 3).when(v >= 1.5, 2).otherwise(1))
-    counts = e.groupBy("club_id", "rater_name").agg(
-        *[F.count(F.when(bin_of == k, F.lit(1))).alias(f"b{k}") for k in range(1, 6)]
+    counts = stats_by_rater(
+        rows, raters, *[F.count(F.when(bin_of == k, F.lit(1))).alias(f"b{k}") for k in range(1, 6)], skip_zero=True
     )
     bins = F.array(*[F.struct(F.lit(k).alias("bin"), F.col(f"b{k}").alias("n_values")) for k in range(1, 6)])
     return counts.select("club_id", "rater_name", F.explode(bins).alias("_b")).select(
@@ -125,8 +117,7 @@ def headline_metrics(rows: DataFrame, raters: DataFrame) -> DataFrame:
         F.min("meeting_date").alias("first_date"),
         F.max("meeting_date").alias("last_date"),
     )
-    e = registered_entries(rows, raters, ROW_KEY)
-    counts = e.groupBy("club_id", "rater_name").agg(F.count(F.lit(1)).alias("_n"))
+    counts = stats_by_rater(rows, raters, F.count(F.lit(1)).alias("_n")).drop("list_order")
     roster = raters.select("club_id", F.col("display_name").alias("rater_name"), "list_order")
     scored = roster.join(counts, ["club_id", "rater_name"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     best = scored.groupBy("club_id").agg(

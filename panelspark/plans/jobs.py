@@ -267,7 +267,7 @@ def pair_correlation(spark: SparkSession, folder: str) -> corr_ops.PairCorrelati
     if key not in _PAIRS:
         pc = dashboard.pair_correlation(*_rows_raters(spark, folder))
         _PAIRS[key] = corr_ops.PairCorrelation(
-            pairs=materialise(pc.pairs), pair_rows=materialise(pc.pair_rows), eligible=pc.eligible
+            pairs=materialise(pc.pairs), pair_rows=pc.pair_rows, eligible=pc.eligible
         )
     return _PAIRS[key]
 

@@ -116,3 +116,28 @@ def test_approximate_quartiles_rank_bound(spark):
         target = math.ceil(p * n)
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_rater_statistics_by_hand(spark):
+    """Guests and null entries don't count; zeros count in the plain statistics only."""
+    rows = make_rows(spark, [
+        (1, dt.date(2020, 1, 1), 1950, {"Ana": 2.0, "Ben": 5.0, "Guest": 1.0}, 3.5, None),
+        (2, dt.date(2020, 2, 1), 1955, {"Ana": 4.0, "Ben": None}, 4.0, None),
+        (3, dt.date(2020, 3, 1), 1960, {"Ana": 0.0}, None, None),
+    ])
+    stats = {r.rater_name: r for r in dashboard.rater_stats(rows, raters(spark)).collect()}
+    assert set(stats) == {"Ana", "Ben"}
+    assert (stats["Ana"].n, stats["Ana"].mean_rating, stats["Ana"].std_rating) == (3, 2.0, 2.0)
+    assert (stats["Ana"].min_rating, stats["Ana"].max_rating) == (0.0, 4.0)
+    assert (stats["Ben"].n, stats["Ben"].mean_rating, stats["Ben"].std_rating) == (1, 5.0, None)
+    order = dashboard.rater_order(rows, raters(spark)).orderBy("position").collect()
+    assert [(r.rater_name, r.mean_rating, r.color_score) for r in order] == [("Ana", 3.0, 0.5), ("Ben", 5.0, 1.0)]
+    exact = {r.rater_name: r for r in dashboard.rating_histogram_exact(rows, raters(spark)).collect()}
+    assert [exact["Ana"][f"n{k}"] for k in range(1, 6)] == [0, 1, 0, 1, 0]
+    assert dashboard.headline_metrics(rows, raters(spark)).first().most_active == "Ana"
+
+
+def test_rater_statistics_combine_before_the_registry_join(spark):
+    rows = make_rows(spark, [(1, dt.date(2020, 1, 1), 1950, {"Ana": 2.0}, 2.0, None)])
+    plan = dashboard.rater_stats(rows, raters(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Generate explode"), "the join must take aggregated rows"
