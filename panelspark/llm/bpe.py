@@ -8,9 +8,11 @@ position where they occur.  Decoding joins ids to the bytes of their pieces.
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from panelspark.session import materialise
 TABLE_WORDS = 1 << 17
 TABLE_WORD_BYTES = 64
 TASK_WORDS = 400_000
+STRETCH_CHARS = 1 << 21
 LAST_LETTER_PLANE = 0x40000  # Unicode has no letters or numbers from here on
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
 _SPACES = [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -87,6 +90,8 @@ class Words:
     """Splits texts into words and special tokens; made once for each task."""
 
     def __init__(self, definition: str, classes: np.ndarray):
+        # A task has one core; more threads would take those of other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = _tokenizer(definition)
         self.classes = classes
         self.special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
@@ -114,8 +119,24 @@ class Words:
             words += [part[a:b] for a, b in zip(cuts, [*cuts[1:], len(part)])]
         return words
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        return [packed[4 * a:4 * b] for a, b in pairwise(accumulate(map(len, ids), initial=0))]
+
+
+def stretches(texts: Iterable[str], most: int = STRETCH_CHARS) -> Iterator[list[str]]:
+    """The texts in runs of about ``most`` characters, one text at least."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > most:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
 
 
 def plain_definition(path: str) -> str:
@@ -156,8 +177,8 @@ def word_table(docs: DataFrame, text: str, definition: str, classes: np.ndarray,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(definition, classes)
         for batch in batches:
-            ids = [np.array(x, "<u4").tobytes() for x in words.encode(batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
+            ids = pa.array(words.encode(batch.column(0).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["word", "ids"])
 
     table = counts.where(F.col("n") >= least).select("word").mapInArrow(encode, "word string, ids binary").toArrow()
     return dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist()))
@@ -178,19 +199,18 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
 
     @F.arrow_udf("binary")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, known = Words(definition, classes), table.value
-        special = {i: np.array([i], "<u4").tobytes() for i in words.special.values()}
-        rare: dict[str | int, bytes] = dict(special)
+        words = Words(definition, classes)
+        frequent = table.value | {i: np.array([i], "<u4").tobytes() for i in words.special.values()}
+        known = dict(frequent)
         for column in columns:
             out = []
-            for value in column:
-                split = words.split(value.as_py() or "")
-                new = [w for w in dict.fromkeys(split) if w not in known and w not in rare]
-                if new:
-                    rare.update(zip(new, (np.array(x, "<u4").tobytes() for x in words.encode(new))))
-                out.append(b"".join([known.get(w) or rare[w] for w in split]))
-                if len(rare) > TASK_WORDS:
-                    rare = dict(special)
+            for texts in stretches(value.as_py() or "" for value in column):
+                split = [words.split(t) for t in texts]
+                new = list(set(chain.from_iterable(split)).difference(known))
+                known.update(zip(new, words.encode(new)))
+                out += [b"".join(map(known.__getitem__, s)) for s in split]
+                if len(known) > len(frequent) + TASK_WORDS:
+                    known = dict(frequent)
             yield pa.array(out, pa.binary())
 
     return docs.withColumn(ids, encoded(F.col(text)))
