@@ -21,6 +21,7 @@ SMALL_BANDS = 12  # sets of up to 14 shingles
 SMALL_CELLS = 64
 STAR_ROUNDS = 2
 PAIRED_GROUP = 16
+BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1 << 26
 
 
 def sketch_keys(found: np.ndarray, percent: int) -> np.ndarray:
@@ -96,59 +97,119 @@ def _star(members: DataFrame, turn: int) -> DataFrame:
     return members.join(other.select("key", F.col("o.id").alias("b"), F.col("o.n").alias("n_b"), F.col("o.component").alias("component_b")), "key")
 
 
-def _remaining(members: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Pairs within groups that are still open: all pairs of small groups, and of the small parts that a finer key makes of large ones.
+def _still_open(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members with their new components, in groups that hold several; of groups with the same members, one is enough."""
+    members = members.select("key", "id", "n").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("id")).alias("one"), F.sum(F.xxhash64("id", F.lit(1)).cast("decimal(20,0)")).alias("two"))
+    groups = groups.where("low != high").groupBy("members", "one", "two").agg(F.min("key").alias("key"))
+    return members.join(groups.select("key", "members"), "key")
 
-    The finer key is the least of a member's own keys in an order that differs from group to group, so two texts that
-    share many keys agree in it in some of their groups, and two that share one passage hardly ever.  Parts that stay large are copies of one text; a star joins them.
+
+def _every_pair(members: DataFrame) -> DataFrame:
+    other = members.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+    return members.join(other, "key").where("id < b")
+
+
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """Two to four bits for each shingle of a set, of which every shingle flips one.
+
+    So sketches of one width differ in no more bits than their sets differ in shingles.
     """
-    def sized(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
+    width = max(64, 2 << (len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _sketches(texts: DataFrame, words: int) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = [parity_sketch(shingles(word_hashes(row)[0], words)).tobytes() for row in byte_rows(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
+
+    return texts.select("id", "text").mapInArrow(describe, "id long, sketch binary")
 
-    def every_pair(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("members") <= PAIRED_GROUP).drop("members")
-        other = rows.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-        return rows.join(other, "key").where("id < b")
 
-    groups = materialise(sized(members))
-    fine = groups.where(F.col("members") > PAIRED_GROUP).join(vertices.select("id", "keys"), "id").withColumn("turn", F.explode(F.array(F.lit(0), F.lit(1))))
-    least = F.array_min(F.transform("keys", lambda k: F.xxhash64(k, "key", "turn")))
-    parts = materialise(sized(fine.select(F.xxhash64("key", "turn", least).alias("key"), "id", "n", "component")))
-    return every_pair(groups).unionByName(every_pair(parts)).unionByName(_star(parts.where(F.col("members") > PAIRED_GROUP).drop("members"), STAR_ROUNDS))
+def close_pairs(rows: pa.Table, percent: int, nearest: bool) -> pa.Table:
+    """Pairs of different components whose sketches leave room for ``percent``; with ``nearest``, one at most for each row.
+
+    ``rows`` holds one or two blocks of a group; of two blocks, only pairs across them are compared.
+    """
+    ids, sizes, component, block = (rows.column(c).to_numpy() for c in ("id", "n", "component", "block"))
+    sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
+    widths = np.array([len(s) for s in sketches])
+    across = block.min() != block.max()
+    one, other = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for width in np.unique(widths).tolist():
+        own, wide = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        at = np.concatenate([own, wide])
+        bits = np.stack([sketches[i] for i in own] + [sketches[i][:width] ^ sketches[i][width:] for i in wide])
+        for i in range(len(own)):
+            me, rest = at[i], at[i + 1:]
+            near = (component[rest] != component[me]) & (100 * np.minimum(sizes[rest], sizes[me]) >= percent * np.maximum(sizes[rest], sizes[me]))
+            if across:
+                near &= block[rest] != block[me]
+            near = np.flatnonzero(near)
+            apart = np.bitwise_count(bits[i + 1 + near] ^ bits[i]).sum(1, dtype=np.int64)
+            fits = np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes[rest[near]] + sizes[me]))
+            if nearest and len(fits):
+                fits = fits[[apart[fits].argmin()]]
+            one.append(np.full(len(fits), ids[me]))
+            other.append(ids[rest[near[fits]]])
+    return pa.table({"id": np.concatenate(one), "b": np.concatenate(other)})
+
+
+def _close(members: DataFrame, sketches: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of large groups by their sketches.  Each group is dealt into blocks, and each two blocks are compared on their own."""
+    groups = members.groupBy("key").agg(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    rows = members.join(groups.withColumn("blocks", F.ceil("blocks")), "key").join(sketches, "id")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.select("key", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "id", "n", "component", "block", "sketch")
+    return rows.groupBy("key", "low", "high").applyInArrow(lambda block: close_pairs(block, percent, nearest), "id long, b long")
 
 
 def linked_components(vertices: DataFrame, texts: Callable[[DataFrame], DataFrame], links: DataFrame | None, words: int, percent: int) -> DataFrame:
     """Components (``id``, ``component``) of vertices that are linked by similar texts, or already by ``links``.
 
     ``vertices`` holds ``id``, its set's size ``n`` and ``keys``; ``texts`` gives ``id`` and ``text`` for a table of ids.
-    Vertices that share a key are candidates, but pairs are not all compared: each
-    candidate meets one vertex of its key's group, links are followed to components, and groups that
-    still hold several components go on with another vertex.  What is open after two rounds is compared pair by
-    pair in groups of up to 16.  Larger groups share a common passage; they are first split by a second, finer
-    key, which similar texts share in several of their groups.  So the work follows the number of texts, whatever they share.
+    Vertices that share a key are candidates.  At first each candidate meets one vertex of its key's group, links are
+    followed to components, and groups that still hold several components go on with another vertex.  What is open after
+    two rounds is compared pair by pair: groups of up to 16 at once, larger ones by parity sketches, which rule out most pairs
+    that are not similar.  There each vertex first meets the nearest one of another component, and then all that are left.
     """
     keyed = vertices.select(F.explode("keys").alias("key"), "id", "n")
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     members = materialise(keyed.join(shared, "key").withColumn("component", F.col("id")))
     known = materialise(texts(members.select("id").distinct()))
-    components, tried = None, None
-    for turn in range(STAR_ROUNDS + 1):
-        pairs = _star(members, turn) if turn < STAR_ROUNDS else _remaining(members, vertices)
-        pairs = pairs.where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+    components, tried, sketches = None, None, None
+    for turn in range(STAR_ROUNDS + 2):
+        if turn < STAR_ROUNDS:
+            pairs = _star(members, turn)
+            pairs = pairs.where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")).select("id", "b")
+        else:
+            large = members.where(F.col("members") > PAIRED_GROUP)
+            if sketches is None:
+                sketches = materialise(_sketches(known.join(large.select("id").distinct(), "id", "left_semi"), words))
+            pairs = _close(large, sketches, percent, turn == STAR_ROUNDS)
+            if turn == STAR_ROUNDS:
+                small = _every_pair(members.where(F.col("members") <= PAIRED_GROUP))
+                small = small.where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+                pairs = pairs.unionByName(small.select("id", "b"))
         pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialise(pairs)
         if turn and pairs.isEmpty():
-            break
+            if turn < STAR_ROUNDS:
+                break
+            continue
         tried = pairs if tried is None else tried.unionByName(pairs)
         similar = materialise(_similar(pairs, known, words, percent))
         links = similar if links is None else links.unionByName(similar)
         components = materialise(connected_components(links))
-        if turn < STAR_ROUNDS:
-            members = materialise(members.drop("component").join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
-            still = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-            members = materialise(members.join(still, "key", "left_semi"))
+        if turn <= STAR_ROUNDS:
+            members = materialise(_still_open(members, components))
     return components
 
 
