@@ -201,8 +201,6 @@ def linked_components(vertices: DataFrame, texts: Callable[[DataFrame], DataFram
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialise(pairs)
         if turn and pairs.isEmpty():
-            if turn < STAR_ROUNDS:
-                break
             continue
         tried = pairs if tried is None else tried.unionByName(pairs)
         similar = materialise(_similar(pairs, known, words, percent))
