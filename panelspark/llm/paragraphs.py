@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.columns import small_batches
+from panelspark.llm.components import connected_components
 from panelspark.llm.hashing import byte_rows, mix, ordered_shingles, shingles, word_hashes
 from panelspark.llm.near_text import linked_components
 from panelspark.session import materialise
@@ -108,6 +109,16 @@ def _repeated(places: DataFrame) -> DataFrame:
         "doc_id", "start", "end", "cluster", (F.struct("doc_id", "start") == F.col("first")).alias("kept"))
 
 
+def _one_cluster(found: DataFrame) -> DataFrame:
+    """The finds with one cluster for all that overlap in some document, directly or through others."""
+    found = materialise(found)
+    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    links = found.withColumn("widest", F.max(F.struct("end", "cluster")).over(before)).where("start < widest.end")
+    linked = materialise(connected_components(links.select(F.col("cluster").alias("a"), F.col("widest.cluster").alias("b"))))
+    linked = linked.select(F.col("id").alias("cluster"), "component")
+    return found.join(linked, "cluster", "left").withColumn("cluster", F.coalesce("component", "cluster")).drop("component")
+
+
 def _joined(lines: DataFrame, stretches: DataFrame) -> DataFrame:
     """The repeated lines, and the repeated stretches outside them with those that overlap joined to one passage.
 
@@ -115,10 +126,10 @@ def _joined(lines: DataFrame, stretches: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_line = F.coalesce(F.max(F.when(F.col("line"), F.col("end"))).over(so_far) >= F.col("end"), F.lit(False))
-    found = lines.withColumn("line", F.lit(True)).unionByName(stretches.withColumn("line", F.lit(False)))
+    found = _one_cluster(lines.withColumn("line", F.lit(True)).unionByName(stretches.withColumn("line", F.lit(False))))
     found = found.withColumn("in_line", in_line).where("line or not in_line")
     run = Window.partitionBy("doc_id", "line", "kept").orderBy("start", "end")
-    begins = F.col("line") | F.coalesce(F.col("start") > F.max("end").over(run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    begins = F.col("line") | F.coalesce(F.col("start") >= F.max("end").over(run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     passage = F.sum(F.col("begins").cast("int")).over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return found.withColumn("begins", begins).withColumn("passage", passage).groupBy("doc_id", "line", "kept", "passage").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster")
@@ -130,11 +141,12 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Every passage that repeats across documents.
 
     Columns: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``cluster``, and ``kept``, which is true for the
-    first place, by document and start, of each cluster: the others are what a clean-up removes.
+    first place, by document and start, of each line or stretch: the others are what a clean-up removes.  Passages that overlap in
+    a document have one cluster, which can so keep words that only some of its documents share.
 
     Lines of ``least_words`` words or more link when at least ``percent`` of their distinct
     ``words``-word shingles are common to both, counted exactly for lines that collide in a MinHash band; clusters are
-    the components of these links.  ``pasted_words`` words in a row that are common to two documents are always found, also inside
+    the components of these links and of overlaps.  ``pasted_words`` words in a row that are common to two documents are always found, also inside
     other text and over several lines, by stretches of ``least_words`` words with equal shingles.  Null and empty texts, and rows without an id, have no passages.
     """
     small_batches(docs.sparkSession)
