@@ -28,6 +28,7 @@ _ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f]{24,}")
+_BETWEEN = b" \t\n\v\f\r\"'`()[]{}<>,;:."
 
 # Feature tables, one after the other: shape, word, word before, the one before that, next word, whole text.
 _TABLES = np.cumsum([0, SHAPES, WORD_BUCKETS, WORD_BUCKETS, WORD_BUCKETS, WORD_BUCKETS])
@@ -196,10 +197,21 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", sample_docs: i
     return fit_field(rows, tags)
 
 
+def uncovered(text: np.ndarray, start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The parts of a marked stretch outside the patterns' finds, without spaces around them; quotes, brackets and commas alone are no secret."""
+    parts, at = [], start
+    for a, b, _ in [*(s for s in spans if s[1] > start and s[0] < end), (end, end, 0)]:
+        part = text[at:max(a, at)].tobytes()
+        if part.strip(_BETWEEN):
+            parts.append((at + len(part) - len(part.lstrip()), at + len(part.rstrip()), 3))
+        at = max(at, b)
+    return parts
+
+
 def secret_spans(text: Column, field: Field) -> Column:
     """All secrets of a text: kind, start and end in characters, by start and then kind.
 
-    The patterns' finds stay as they are; a stretch that the field marks is added where it has a digit and touches none of them.
+    The patterns' finds stay as they are; what the field marks beyond them is added, also where it completes a find.
     """
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -207,16 +219,15 @@ def secret_spans(text: Column, field: Field) -> Column:
         for column in columns:
             out = []
             for raw in byte_rows(column):
-                found = pattern_spans(raw)
+                fixed = pattern_spans(raw)
+                found = list(fixed)
                 rows, starts, ends = features(raw)
                 tags = field.tag(rows) if len(rows) else np.empty(0, np.int8)
                 marked = np.flatnonzero(tags)
                 if len(marked):
                     cut = (np.diff(marked) > 1) | (tags[marked[1:]] == BEGIN)
                     for run in np.split(marked, np.flatnonzero(cut) + 1):
-                        a, b = int(starts[run[0]]), int(ends[run[-1]])
-                        if ((raw[a:b] >= 48) & (raw[a:b] < 58)).any() and not any(s < b and a < e for s, e, k in found if k != 3):
-                            found.append((a, b, 3))
+                        found += uncovered(raw, int(starts[run[0]]), int(ends[run[-1]]), fixed)
                     found.sort(key=lambda s: (s[0], s[2]))
                 if found:
                     place = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
