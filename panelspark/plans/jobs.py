@@ -11,7 +11,6 @@ have changed.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
 from panelspark.plans import batch, dashboard
 from panelspark.sources import exports, meetings, overlay, registry, repair
-from panelspark.session import checkpoint_dir, materialise, session_id
+from panelspark.session import materialise, scratch_folder, session_id
 from panelspark.tables import read_table
 
 # Reporting day of the dated questions (next meeting, past items), fixed so
@@ -387,20 +386,12 @@ def scatter_data(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's stream state and output, inside the session's checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir on the session")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the export rows as a stream (all files found now), then read the combined table back."""
     from panelspark.streaming.common import run_to_end
     from panelspark.streaming.export_ingest import read_combined, start_export_ingest
 
-    root = run_folder(spark, "stream-export-ingest")
+    root = scratch_folder(spark, "stream-export-ingest")
     query = start_export_ingest(spark, folder, "library_exports.parquet", _raters(spark, folder), f"{root}/out",
                                 f"{root}/checkpoint")
     run_to_end(query)
@@ -412,7 +403,7 @@ def stream_meeting_activity(spark: SparkSession, folder: str) -> DataFrame:
     from panelspark.streaming.common import run_to_end
     from panelspark.streaming.meeting_activity import read_activity, start_meeting_activity
 
-    root = run_folder(spark, "stream-meeting-activity")
+    root = scratch_folder(spark, "stream-meeting-activity")
     query = start_meeting_activity(spark, folder, "meetings.parquet", f"{root}/out", f"{root}/checkpoint")
     run_to_end(query)
     return read_activity(spark, f"{root}/out")
@@ -424,7 +415,7 @@ def stream_club_ratings(spark: SparkSession, folder: str) -> DataFrame:
     from panelspark.streaming.club_ratings import read_processed, start_club_ratings
     from panelspark.streaming.common import run_to_end
 
-    root = run_folder(spark, "stream-club-ratings")
+    root = scratch_folder(spark, "stream-club-ratings")
     query = start_club_ratings(spark, folder, _raters(spark, folder), f"{root}/out", f"{root}/checkpoint")
     run_to_end(query)
     return read_processed(spark, f"{root}/out").select(*ROW_KEY, "panel_mean", "ratings")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +88,11 @@ def _require_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Path of a fresh folder for one run's files, inside the session's checkpoint folder."""
+    return f"{_require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` as a parquet table in the checkpoint folder and read it back, cutting its lineage.
 
@@ -94,8 +100,6 @@ def materialise(df: DataFrame) -> DataFrame:
     the plan, later readers get column pruning and filter pushdown, and the
     planner sees the table's real size.
     """
-    import uuid
-
     path = f"{_require_checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
