@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import bpe, class_model, quality, secret_scan
+from panelspark.llm import bpe, class_model, quality, secret_scan, warc
 from panelspark.llm.columns import n_words
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.near_text import near_groups
@@ -18,6 +18,7 @@ from panelspark.llm.near_vectors import similar_vectors
 from panelspark.llm.paragraphs import repeated_paragraphs
 from panelspark.llm.sharding import shard_by_bytes
 from panelspark.llm.vector_search import top_k
+from panelspark.session import scratch_folder
 from panelspark.tables import read_table
 
 
@@ -115,3 +116,10 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     model = class_model.fit(docs.where(~held_out))
     return class_model.score(docs, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to a web archive and read back: size, digest, record type and what a revisit refers to."""
+    archive = scratch_folder(spark, "archive")
+    warc.write_archive(read_table(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
