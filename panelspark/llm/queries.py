@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm import bpe, class_model, quality, secret_scan, warc
 from panelspark.llm.columns import n_words
+from panelspark.llm.lexical_search import rank_documents
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.near_text import near_groups
 from panelspark.llm.near_vectors import similar_vectors
@@ -123,3 +124,8 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     archive = scratch_folder(spark, "archive")
     warc.write_archive(read_table(spark, folder, "pages"), archive)
     return warc.read_archive(spark, archive).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark passage, by weighted terms."""
+    return rank_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"), 50)
