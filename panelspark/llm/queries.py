@@ -19,6 +19,7 @@ from panelspark.llm.near_vectors import similar_vectors
 from panelspark.llm.paragraphs import repeated_paragraphs
 from panelspark.llm.sharding import shard_by_bytes
 from panelspark.llm.vector_search import top_k
+from panelspark.llm.token_alignment import align_tokens, count_links
 from panelspark.session import scratch_folder
 from panelspark.tables import read_table
 
@@ -129,3 +130,12 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that share most with each benchmark passage, by weighted terms."""
     return rank_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"), 50)
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level BPE and a piece model cut every document: tokens, common groups, and how usual their links are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file(), pieces)
+    groups = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    counted = count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups.alias("groups_sha256"), "pairs", "times"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
