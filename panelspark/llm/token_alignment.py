@@ -26,9 +26,11 @@ from panelspark.llm.bpe import piece_bytes, plain_definition, stretches
 from panelspark.llm.columns import small_batches
 from panelspark.session import materialise
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
+WORDS_AT_ONCE = 10_000
 FREQUENT_PAIRS = 1 << 20
 _ID_BITS = 32
+_OF_B = 1 << 31
 # The word splitting rule of byte-level BPE.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A single space between two other signs: neither tokenizer joins what lies before it with what follows.
@@ -56,36 +58,53 @@ class TwoTokenizers:
 
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the piece model joins words across spaces")
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.known: dict[str, bytes | None] = {}
 
-    def encode_a(self, text: str) -> list[int]:
-        """Ids of A.  The fast encoder has letter tables and word lengths of its own, so only common texts go there."""
-        if _UNCOMMON.search(text):
-            return self.a.encode(text, add_special_tokens=False).ids
-        return self.a_fast.encode_ordinary(text)
+    def encode_a(self, words: list[str]) -> list[list[int]]:
+        """Ids of A.  The fast encoder has letter tables and word lengths of its own, so only common words go there."""
+        fast = self.a_fast.encode_ordinary
+        if not _UNCOMMON.search(" ".join(words)):
+            return [fast(" " + w) for w in words]
+        return [self.a.encode(" " + w, add_special_tokens=False).ids if _UNCOMMON.search(w) else fast(" " + w) for w in words]
 
     def learn(self, words: list[str]) -> None:
-        """Keep the packed ids of new words; None where the tokens' bytes differ from a space and the word."""
-        ids = [self.encode_a(" " + w) for w in words], self.b.encode(words, num_threads=1)
-        packed = []
-        for side in ids:
-            whole = np.fromiter(chain.from_iterable(side), "<u4").tobytes()
-            packed.append([whole[4 * x:4 * y] for x, y in pairwise(accumulate(map(len, side), initial=0))])
-        self.known.update(zip(words, zip(*packed)))
-        for word, a, b in zip(words, *ids):
-            if not b"".join(map(self.a_bytes.__getitem__, a)) == (" " + word).encode() == b"".join(map(self.b_bytes.__getitem__, b)):
-                self.known[word] = None
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of A and B for each text; none for an empty text or one that either tokenizer changes.  Each word is encoded once while it is known."""
+        """Keep the packed ids of new words, those of B marked by the highest bit; None where the tokens' bytes differ from a space and the word."""
+        a, b = self.encode_a(words), self.b.encode(words, num_threads=1)
+        flat = np.fromiter(chain.from_iterable(chain.from_iterable(zip(a, b))), "<u4")
+        sizes = np.array([[len(x), len(y)] for x, y in zip(a, b)]).ravel()
+        packed = (flat | np.repeat(np.tile(np.array([0, _OF_B], "<u4"), len(words)), sizes)).tobytes()
+        ends = (4 * np.cumsum(sizes)[1::2]).tolist()
+        self.known.update((w, packed[x:y]) for w, x, y in zip(words, [0, *ends], ends))
+
+        def joined(ids: list[list[int]], table: list[bytes]) -> bytes:
+            return b"".join(map(table.__getitem__, chain.from_iterable(ids)))
+
+        whole = " ".join(["", *words]).encode()
+        if not joined(a, self.a_bytes) == whole == joined(b, self.b_bytes):
+            for word, x, y in zip(words, a, b):
+                if not joined([x], self.a_bytes) == (" " + word).encode() == joined([y], self.b_bytes):
+                    self.known[word] = None
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A and of B for all texts in a row, and how many of each every text has.
+
+        An empty text and one that either tokenizer changes have none.  Each word is encoded once while it is known.
+        """
         split = [_BREAK.split(t) if t else [] for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.learn(list(set(chain.from_iterable(split)).difference(self.known)))
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[at:at + WORDS_AT_ONCE])
+        packed = []
         for words in split:
             found = list(map(self.known.__getitem__, words))
-            a, b = zip(*found) if found and None not in found else ((), ())
-            yield np.frombuffer(b"".join(a), "<u4").astype(np.int64), np.frombuffer(b"".join(b), "<u4").astype(np.int64)
+            packed.append(b"" if None in found else b"".join(found))
+        flat = np.frombuffer(b"".join(packed), "<u4")
+        of_b = flat >= _OF_B
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        b_before = np.append(0, np.cumsum(of_b))[ends]
+        return flat[~of_b].astype(np.int64), (flat[of_b] - np.uint32(_OF_B)).astype(np.int64), np.diff(ends - b_before), np.diff(b_before)
 
 
 @lru_cache(maxsize=1)
@@ -137,7 +156,7 @@ def walk(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
 
 
 def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Last place in A and in B of every group, and the places in A and in B of every pair of overlapping tokens."""
+    """Last place in A and in B of every group, and the places in A and in B of every pair of overlapping tokens, all in text order."""
     groups, link_a, link_b = walk(a_ends.tolist(), b_ends.tolist())
     a0, b0, a1, b1 = np.array(groups, np.int64).reshape(-1, 4).T
     # The stretches between irregular groups, at the shift that holds there.
@@ -145,8 +164,14 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     length = stop - start
     single = np.arange(length.sum()) + np.repeat(start - np.append(0, np.cumsum(length)[:-1]), length)
     matched = single + np.repeat(np.append(0, b1) - start, length)
-    cut_a, cut_b = np.sort(np.concatenate([single, a1 - 1])), np.sort(np.concatenate([matched, b1 - 1]))
-    return cut_a, cut_b, np.concatenate([single, np.array(link_a, np.int64)]), np.concatenate([matched, np.array(link_b, np.int64)])
+    last_a, last_b = np.zeros(len(a_ends), bool), np.zeros(len(b_ends), bool)
+    last_a[single] = last_a[a1 - 1] = last_b[matched] = last_b[b1 - 1] = True
+    link_a, link_b = np.concatenate([single, np.array(link_a, np.int64)]), np.concatenate([matched, np.array(link_b, np.int64)])
+    # Every link moves on by one place, in A, in B or, at the end of a group, in both.
+    place = link_a + link_b - np.append(0, np.cumsum(last_a))[link_a]
+    ordered = np.empty((2, len(place)), np.int64)
+    ordered[:, place] = link_a, link_b
+    return np.flatnonzero(last_a), np.flatnonzero(last_b), *ordered
 
 
 class GroupText:
@@ -154,9 +179,10 @@ class GroupText:
 
     def __init__(self, n_a: int, n_b: int):
         self.n_a, self.n_b = n_a, n_b
-        self.pieces = np.array([f"{i}{sign}".encode() for n, signs in ((n_a, ",|"), (n_b, ",;")) for sign in signs for i in range(n)])
+        self.pieces = np.array([f"{i}{sign}".encode() for n, signs in ((n_a, ",|"), (n_b, ",;\n")) for sign in signs for i in range(n)])
 
-    def write(self, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> bytes:
+    def write(self, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray, text_ends: np.ndarray) -> list[bytes]:
+        """The groups of each text; ``text_ends`` are the places after its last token in ``b``."""
         before_a, before_b = np.append(0, cut_a + 1), np.append(0, cut_b + 1)
         code = np.empty(len(a) + len(b), np.int64)
         place_a = np.arange(len(a)) + np.repeat(before_b[:-1], np.diff(before_a))
@@ -165,7 +191,8 @@ class GroupText:
         code[place_b] = b + 2 * self.n_a
         code[place_a[cut_a]] += self.n_a
         code[place_b[cut_b]] += self.n_b
-        return self.pieces[code].tobytes().translate(None, b"\0")[:-1]
+        code[place_b[text_ends - 1]] += self.n_b
+        return self.pieces[code].tobytes().translate(None, b"\0").split(b"\n")[:-1]
 
 
 def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, text: str = "text") -> DataFrame:
@@ -189,14 +216,19 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, text: str = "t
         for column in columns:
             counts, groups, pairs, times = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for texts in stretches(value.as_py() or "" for value in column):
-                for a, b in both.encode(texts):
-                    cut_a, cut_b, link_a, link_b = align(np.cumsum(both.a_length[a]), np.cumsum(both.b_length[b]))
-                    pair, n = np.unique((a[link_a] << _ID_BITS) | b[link_b], return_counts=True)
-                    counts.append((len(a), len(b), len(cut_a), len(link_a), len(pair)))
-                    groups.append(writer.write(a, b, cut_a, cut_b))
-                    pairs.append(pair)
-                    times.append(n)
-            counts = np.array(counts, np.int64).reshape(-1, 5).T
+                a, b, n_a, n_b = both.encode(texts)
+                cut_a, cut_b, link_a, link_b = align(np.cumsum(both.a_length[a]), np.cumsum(both.b_length[b]))
+                a_ends, b_ends = np.cumsum(n_a), np.cumsum(n_b)
+                group_ends = np.searchsorted(cut_a, a_ends)
+                link_ends = a_ends + b_ends - group_ends
+                written = iter(writer.write(a, b, cut_a, cut_b, np.unique(b_ends[b_ends > 0])))
+                groups += [next(written) if n else b"" for n in n_b.tolist()]
+                linked = (a[link_a] << _ID_BITS) | b[link_b]
+                found = [np.unique(linked[x:y], return_counts=True) for x, y in pairwise([0, *link_ends.tolist()])]
+                pairs += [pair for pair, _ in found]
+                times += [n for _, n in found]
+                counts.append([n_a, n_b, np.diff(group_ends, prepend=0), np.diff(link_ends, prepend=0), [len(pair) for pair, _ in found]])
+            counts = np.concatenate(counts, axis=1).astype(np.int64) if counts else np.empty((5, 0), np.int64)
             offsets = pa.array(np.append(0, np.cumsum(counts[4])), pa.int32())
             yield pa.StructArray.from_arrays(
                 [*map(pa.array, counts[:4]), pa.array(groups, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(pairs))),
