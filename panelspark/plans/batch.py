@@ -9,6 +9,7 @@ raters.  ``run_batch`` writes the three outputs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.match import match_titles
 from panelspark.operators.overlay_merge import attach_sheet, mean_of, merge_maps, registered_values
 from panelspark.operators.pivot import pivot_ratings
+from panelspark.sources.csv_files import WRITE_OPTIONS
 from panelspark.sources.exports import ingest_library_exports
 from panelspark.sources.meetings import ingest_meeting_log
 from panelspark.sources.overlay import ingest_overlay
@@ -72,6 +74,14 @@ def processed_rows(meeting_log: DataFrame, items: DataFrame, sheet: DataFrame, r
     return merged_rows(meeting_log, items, sheet, raters).select(*PROCESSED_COLUMNS)
 
 
+class Outputs(Protocol):
+    """The three tables that a run writes."""
+
+    combined: DataFrame
+    processed: DataFrame
+    unmatched: DataFrame
+
+
 @dataclass
 class BatchResult:
     combined: DataFrame
@@ -97,7 +107,7 @@ def process_club_ratings(tables: RatingTables, check_empty: bool = True) -> Batc
     return BatchResult(combined, items, log, processed, unmatched, merged)
 
 
-def run_summary(result: BatchResult) -> DataFrame:
+def run_summary(result: Outputs) -> DataFrame:
     """Row counts of the three outputs of the batch job."""
     def count(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output"), "n_rows")
@@ -108,20 +118,20 @@ def run_summary(result: BatchResult) -> DataFrame:
 
 
 def save(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write with mode overwrite; CSV gets a header and map, array or struct columns as JSON text."""
+    """Write with mode overwrite; CSV is standard CSV with a header, map, array and struct columns as JSON text."""
     if fmt == "csv":
         nested = {c for c, t in df.dtypes if t.startswith(("map", "array", "struct"))}
         df = df.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in df.columns])
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     else:
         df.write.mode("overwrite").format(fmt).save(path)
 
 
-def write_outputs(result: BatchResult, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
+def write_outputs(result: Outputs, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write processed (ordered by meeting date, nulls first), unmatched and combined rows.
 
     Every output is written with mode overwrite, so a rerun after a stop
-    replaces the outputs instead of appending.  The combined rows are
+    replaces the outputs instead of appending.  Except in CSV, the combined rows are
     partitioned by rater so one rater's file can be replaced alone; range
     partitioning splits a rater holding many rows over several tasks and files.
     """
@@ -129,11 +139,9 @@ def write_outputs(result: BatchResult, out_dir: str, fmt: str = "parquet") -> di
     paths = {"processed": f"{out}/processed", "unmatched": f"{out}/unmatched", "combined": f"{out}/combined"}
     save(result.processed.orderBy(F.col("meeting_date").asc_nulls_first(), *ROW_KEY), paths["processed"], fmt)
     save(result.unmatched, paths["unmatched"], fmt)
-    (
-        result.combined.repartitionByRange("rater_id", "book_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("rater_id")
-        .parquet(paths["combined"])
-    )
+    combined = result.combined.repartitionByRange("rater_id", "book_id")
+    if fmt == "csv":
+        save(combined, paths["combined"], fmt)
+    else:
+        combined.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rater_id").format(fmt).save(paths["combined"])
     return paths

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.operators import correlation as corr_ops
 from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
-from panelspark.plans import batch, dashboard
+from panelspark.plans import batch, dashboard, log_repair, wide
 from panelspark.sources import exports, meetings, overlay, registry, repair
 from panelspark.session import materialise, scratch_folder, session_id
 from panelspark.tables import read_table
@@ -37,7 +37,7 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 class SharedBatch:
-    """The batch job's parts for one session and folder, each materialised on first use.
+    """The batch job's parts for one set of tables, each materialised on first use.
 
     The combined rows, items, meeting log and merged rows feed several
     outputs (combined, processed, unmatched, matches, sheet origin,
@@ -45,10 +45,8 @@ class SharedBatch:
     being recomputed by every job that needs it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.tables = batch.RatingTables.load(spark, folder)
+    def __init__(self, tables: batch.RatingTables):
+        self.tables = tables
 
     @cached_property
     def combined(self) -> DataFrame:
@@ -76,10 +74,32 @@ class SharedBatch:
         return match_titles(self.meeting_log, self.items, "anti")
 
 
+class CompletedBatch(SharedBatch):
+    """The batch job's parts with the ratings of raters whose export exists only as a messy file."""
+
+    def __init__(self, clean: SharedBatch, lines: DataFrame):
+        super().__init__(clean.tables)
+        self.clean = clean
+        self.lines = lines
+
+    @cached_property
+    def combined(self) -> DataFrame:
+        repaired = repair.repair_quoted_exports(self.lines).unionByName(repair.resep_semicolon_exports(self.lines))
+        return materialise(exports.with_repaired_exports(self.clean.combined, repaired, self.tables.raters))
+
+    @property
+    def meeting_log(self) -> DataFrame:
+        return self.clean.meeting_log
+
+
+def completed_result(spark: SparkSession, folder: str) -> CompletedBatch:
+    return CompletedBatch(batch_result(spark, folder), read_table(spark, folder, "export_text"))
+
+
 def batch_result(spark: SparkSession, folder: str) -> SharedBatch:
     key = _key(spark, folder)
     if key not in _BATCH:
-        _BATCH[key] = SharedBatch(spark, folder)
+        _BATCH[key] = SharedBatch(batch.RatingTables.load(spark, folder))
     return _BATCH[key]
 
 
@@ -158,8 +178,7 @@ def resep_semicolon_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_all_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Combined rows of every registered rater, also of those whose export exists only as a messy file."""
-    repaired = repair_quoted_exports(spark, folder).unionByName(resep_semicolon_exports(spark, folder))
-    return exports.with_repaired_exports(batch_result(spark, folder).combined, repaired, _raters(spark, folder))
+    return completed_result(spark, folder).combined
 
 
 # ---------------------------------------------------------------- batch job
@@ -174,19 +193,30 @@ def process_club_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_all_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The processed club table with the ratings of repaired exports included."""
-    b = batch_result(spark, folder)
-    items = build_items(materialise(ingest_all_exports(spark, folder)))
-    return batch.processed_rows(b.meeting_log, items, overlay.ingest_overlay(b.tables.overlay_ratings), b.tables.raters)
+    """The processed club table with the ratings of repaired exports included, written with its two side outputs."""
+    paths = batch.write_outputs(completed_result(spark, folder), scratch_folder(spark, "all-exports"))
+    return spark.read.parquet(paths["processed"])
+
+
+def processed_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed rows with a place for every registered rater, also written as one spreadsheet file per club."""
+    rows = materialise(wide.wide_rows(batch_result(spark, folder).processed, _raters(spark, folder)))
+    wide.write_club_files(rows, scratch_folder(spark, "club-tables"))
+    return rows
 
 
 def unmatched_meetings(spark: SparkSession, folder: str) -> DataFrame:
     return batch_result(spark, folder).unmatched
 
 
-def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+def identify_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """The books that meetings without a match can have meant, by author and nearly equal title."""
     b = batch_result(spark, folder)
-    return batch.run_summary(batch.BatchResult(b.combined, b.items, b.meeting_log, b.processed, b.unmatched, b.merged))
+    return log_repair.identify_unmatched(b.unmatched, b.combined)
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return batch.run_summary(batch_result(spark, folder))
 
 
 def dashboard_dataset(spark: SparkSession, folder: str) -> DataFrame:

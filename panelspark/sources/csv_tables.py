@@ -10,23 +10,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from panelspark.sources.csv_files import READ_OPTIONS
 from panelspark.tables import ensure_not_empty
 
 MEETING_FIELDS = ["club_id", "meeting_no", "meeting_date", "book_title", "book_author", "page_count", "proposed_by",
                   "location", "extra", "logged_at"]
+MEETING_TABLE = ("club_id long, meeting_no long, meeting_date string, book_title string, book_author string, page_count string, "
+                 "proposed_by string, location string, extra string, logged_at timestamp")
+SHEET_TABLE = "club_id long, title string, author string, rater_name string, rating string"
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or folder with a header, every column as text (a leading byte-order mark is dropped)."""
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
-    return ensure_not_empty(df, f"CSV source {path}")
+    return ensure_not_empty(spark.read.options(**READ_OPTIONS).csv(path), f"CSV source {path}")
+
+
+def typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV file or folder whose header holds the columns of ``schema``, in any order, as a table of these columns.
+
+    Values that don't fit their column's type are null.
+    """
+    fields = T.StructType.fromDDL(schema).fields
+    text = rename_columns(read_csv_text(spark, path), {f.name: f.name for f in fields})
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -6,11 +6,13 @@ The exports arrive as one row per exported line with the file path in
 paths only (one row per file after a map-side partial aggregation), by
 exploding each path into its '/'-suffixes and equi-joining them with the
 registry; the resulting file map has one row per file and is joined back to
-the rows, which Spark broadcasts when its measured size allows.
+the rows, by a broadcast while it is small.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,8 @@ from panelspark.functions.text import (
     positive_or_null,
     whole_of,
 )
+from panelspark.session import materialise
+from panelspark.sources.csv_files import READ_OPTIONS
 from panelspark.tables import ensure_not_empty
 
 # The 24 fields of a library export file, in file order: header text and column name.
@@ -63,29 +67,37 @@ COMBINED_COLUMNS = [
 ]
 
 
-def read_export_csv_dir(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``*.csv`` export files of a folder as export rows with their file path.
+def file_path(folder: str | None = None) -> F.Column:
+    """Path of a row's file: in full without the file system's name, or what follows ``folder`` in it.
 
-    Fails when the folder holds no CSV file.  Spark percent-encodes the
-    metadata path, so it is decoded (keeping '+' literal) to match the
-    registry's file names.
+    Spark percent-encodes the path, so it is decoded, keeping '+' literal, to match the registry's file names.
     """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    if folder is None:
+        return F.regexp_replace(path, r"^file:", "")
+    root = re.sub("^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/")
+    return F.substring(path, F.locate(root, path) + len(root), F.length(path))
+
+
+def read_export_csv_dir(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``*.csv`` export files of a folder as export rows with their file path; fails when it holds none."""
+    return ensure_not_empty(export_rows(spark, folder, file_path()), f"export folder {folder}")
+
+
+def export_rows(spark: SparkSession, folder: str, source_file: F.Column) -> DataFrame:
+    """Rows of all ``*.csv`` export files below a folder."""
     raw = (
         spark.read.schema(EXPORT_FILE_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
+        .options(**READ_OPTIONS)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", True)
         .csv(folder)
     )
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rows = raw.select(
+    return raw.select(
         F.col("book_id").try_cast("bigint").alias("book_id"),
         *[F.col(c) for c in EXPORT_FIELDS[1:]],
-        F.regexp_replace(path, r"^file:", "").alias("source_file"),
+        source_file.alias("source_file"),
     )
-    return ensure_not_empty(rows, f"export folder {folder}")
 
 
 def _path_suffixes(path: F.Column) -> F.Column:
@@ -142,9 +154,9 @@ def ingest_library_exports(exports: DataFrame, raters: DataFrame, check_empty: b
         "original_publication_year", "number_of_pages", "exclusive_shelf",
     ]
     rows = distinct_export_rows(exports, needed)
-    # One row per file: broadcast under a size check, so a file holding a large
-    # share of all rows never becomes a hot join key.
-    mapping = file_rater_map(exports, raters)
+    # One row per file.  Written first, so that Spark knows its size and sends it to the export
+    # rows instead of shuffling these by file.
+    mapping = materialise(file_rater_map(exports, raters))
     # Each raw number is parsed once; the second projection derives from it.
     parsed = rows.join(mapping, "source_file").select(
         "club_id", "rater_id", "rater_name", "book_id",
