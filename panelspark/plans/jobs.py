@@ -11,14 +11,14 @@ have changed.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import correlation as corr_ops
 from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
-from panelspark.plans import batch, dashboard, log_repair, wide
+from panelspark.plans import batch, books, dashboard, log_repair, predictions, publish, wide
 from panelspark.sources import exports, meetings, overlay, registry, repair
 from panelspark.session import materialise, scratch_folder, session_id
 from panelspark.tables import read_table
@@ -119,7 +119,7 @@ def dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raters(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raters")
+    return batch_result(spark, folder).tables.raters
 
 
 # ---------------------------------------------------------------- sources
@@ -413,6 +413,40 @@ def scatter_data(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.scatter_data(dashboard_rows(spark, folder))
 
 
+# ---------------------------------------------------------------- books of all clubs
+
+
+def predict_unrated(spark: SparkSession, folder: str) -> DataFrame:
+    """How each rater would rate the books that they have but didn't rate."""
+    return predictions.predict_unrated(batch_result(spark, folder).combined)
+
+
+def decade_rating_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of the books' mean ratings by publication decade."""
+    return books.decade_rating_box_stats(batch_result(spark, folder).combined)
+
+
+def next_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """For each club the ten books that most of its raters want to read next."""
+    b = batch_result(spark, folder)
+    return books.next_reads(b.combined, b.meeting_log)
+
+
+# ---------------------------------------------------------------- all dashboard tables
+
+DASHBOARD_TABLES = [
+    headline_metrics, next_meeting, past_items, item_deep_dive, ranking_table, rater_item_matrix, rater_stats, proposer_stats, proposer_box_stats,
+    meetings_per_year, items_per_decade, scatter_data, rolling_panel_mean, panel_trend, correlation_matrix, shared_items_per_pair, top_polarising, discrepancy_list,
+]
+
+
+def publish_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Compute the tables of all dashboard pages from one state of the input, write them and publish them together."""
+    forget(spark, folder)
+    tables = {table.__name__: partial(table, spark, folder) for table in DASHBOARD_TABLES}
+    return publish.publish(spark, tables, out or scratch_folder(spark, "dashboard"))
+
+
 # ---------------------------------------------------------------- streaming
 
 
