@@ -84,8 +84,8 @@ def read_export_csv_dir(spark: SparkSession, folder: str) -> DataFrame:
     return ensure_not_empty(export_rows(spark, folder, file_path()), f"export folder {folder}")
 
 
-def export_rows(spark: SparkSession, folder: str, source_file: F.Column) -> DataFrame:
-    """Rows of all ``*.csv`` export files below a folder."""
+def export_rows(spark: SparkSession, folder: str | list[str], source_file: F.Column) -> DataFrame:
+    """Rows of all ``*.csv`` export files below a folder, or of the files listed."""
     raw = (
         spark.read.schema(EXPORT_FILE_SCHEMA)
         .options(**READ_OPTIONS)
