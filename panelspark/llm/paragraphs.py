@@ -54,7 +54,7 @@ def marked_stretches(hashes: np.ndarray, words: int, length: int, pasted: int) -
 def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: int, least_words: int, pasted_words: int) -> DataFrame:
     """Each line of ``least_words`` words or more: document, place in bytes, set size, set hash as ``id``, band keys and text.
 
-    The marked stretches of each text follow as rows without keys and text.
+    The marked stretches of each text follow as rows without keys and text; ``again`` is true where an equal one stands earlier in the text.
     """
     bands, rows = bands_for(percent / 100)
     rng = np.random.default_rng(11)
@@ -63,14 +63,16 @@ def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: in
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[], [], [], [], [], [], []]
-            marked: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(4)]
+            marked: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(5)]
             for doc, raw in zip(batch.column(0).to_pylist(), byte_rows(batch.column(1))):
                 hashes, starts = word_hashes(raw)
                 if len(hashes) < least_words:
                     continue
                 first, whole = marked_stretches(hashes, words, least_words, pasted_words)
                 bounds = np.append(starts, len(raw))
-                for column, value in zip(marked, (np.full(len(first), doc), bounds[first], bounds[first + least_words], whole)):
+                again = np.ones(len(first), np.int64)
+                again[np.unique(whole, return_index=True)[1]] = 0
+                for column, value in zip(marked, (np.full(len(first), doc), bounds[first], bounds[first + least_words], whole, again)):
                     column.append(value)
                 lines = np.concatenate([[0], np.flatnonzero(raw == 10) + 1, [len(raw)]])
                 at = np.searchsorted(starts, lines)
@@ -88,14 +90,14 @@ def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: in
                     for column, value in zip(out, (doc, int(lines[i]), int(lines[i + 1]), len(found), whole, band.view(np.int64), line.decode("utf-8", "replace"))):
                         column.append(value)
             kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.string()]
-            names = ["doc_id", "start", "end", "n", "id", "keys", "text"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names)
-            doc, start, end, whole = (pa.array(np.concatenate(c), pa.int64()) for c in marked)
+            names = ["doc_id", "start", "end", "n", "id", "keys", "text", "again"]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, k) for c, k in zip(out, kinds)], pa.nulls(len(out[0]), pa.bool_())], names)
+            doc, start, end, whole, again = (pa.array(np.concatenate(c), pa.int64()) for c in marked)
             size = pa.array(np.full(len(doc), least_words - words + 1), pa.int64())
-            yield pa.RecordBatch.from_arrays([doc, start, end, size, whole, *(pa.nulls(len(doc), k) for k in kinds[5:])], names)
+            yield pa.RecordBatch.from_arrays([doc, start, end, size, whole, *(pa.nulls(len(doc), k) for k in kinds[5:]), again.cast(pa.bool_())], names)
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(
-        describe, "doc_id long, start long, end long, n long, id long, keys array<long>, text string")
+        describe, "doc_id long, start long, end long, n long, id long, keys array<long>, text string, again boolean")
 
 
 def _repeated(places: DataFrame) -> DataFrame:
@@ -109,6 +111,14 @@ def _repeated(places: DataFrame) -> DataFrame:
         "doc_id", "start", "end", "cluster", (F.struct("doc_id", "start") == F.col("first")).alias("kept"))
 
 
+def _repeated_stretches(stretches: DataFrame) -> DataFrame:
+    """The same for stretches, most of which stand in one document only: these are dropped first, by whole numbers alone."""
+    clusters = stretches.groupBy(F.col("id").alias("cluster")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    clusters = materialise(clusters.where("first != last").select("cluster", "first"))
+    return stretches.withColumnRenamed("id", "cluster").join(clusters, "cluster").select(
+        "doc_id", "start", "end", "cluster", ((F.col("doc_id") == F.col("first")) & ~F.col("again")).alias("kept"))
+
+
 def _one_cluster(found: DataFrame) -> DataFrame:
     """The finds with one cluster for all that overlap in some document, directly or through others."""
     found = materialise(found)
@@ -158,6 +168,6 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
         return lines.select("id", "text").join(ids, "id").groupBy("id").agg(F.min("text").alias("text"))
 
     components = linked_components(vertices, texts, None, words, percent)
-    placed = lines.drop("keys", "text", "n").join(components, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
-    stretches = found.where("keys is null").withColumn("cluster", F.col("id"))
-    return _joined(_repeated(placed), _repeated(stretches))
+    placed = lines.drop("keys", "text", "n", "again").join(components, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
+    stretches = found.where("keys is null").select("doc_id", "start", "end", "id", "again")
+    return _joined(_repeated(placed), _repeated_stretches(stretches))
