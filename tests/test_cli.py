@@ -6,6 +6,8 @@ import pytest
 
 from panelspark.__main__ import run
 from panelspark.plans import jobs
+from panelspark.sources.csv_files import READ_OPTIONS
+from panelspark.sources.exports import EXPORT_HEADER_LINE
 
 
 def test_command_line_writes_outputs(spark, tiny_dir, scratch):
@@ -14,6 +16,22 @@ def test_command_line_writes_outputs(spark, tiny_dir, scratch):
     assert spark.read.parquet(f"{scratch}/out/rater_stats").count() > 0
 
 
+def test_command_line_cleans_a_folder(spark, scratch):
+    # A made-up semicolon file with one record.
+    header = EXPORT_HEADER_LINE.replace(",", ";")
+    with open(f"{scratch}/m.csv", "w", encoding="utf-8") as f:
+        f.write(f"{header}\n7;A;B{';' * 21}\n")
+    run(spark, ["--messy", scratch, "--out", f"{scratch}-clean"])
+    with open(f"{scratch}-clean/m.csv", encoding="utf-8") as f:
+        assert f.read() == f'{EXPORT_HEADER_LINE}\n"7","A","B"{"," * 21}\n'
+
+
+def test_command_line_counts_repaired_exports(spark, tiny_dir, scratch):
+    run(spark, ["--tables", tiny_dir, "--out", scratch, "--repair", "--format", "csv"])
+    combined = spark.read.options(**READ_OPTIONS).csv(f"{scratch}/combined")
+    assert combined.count() == jobs.ingest_all_exports(spark, tiny_dir).count()
+
+
 def test_command_line_rejects_unknown_question(spark, tiny_dir, scratch):
     with pytest.raises(SystemExit):
         run(spark, ["--tables", tiny_dir, "--out", f"{scratch}/out", "--questions", "no_such_question"])
