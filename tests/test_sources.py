@@ -132,6 +132,7 @@ def test_sheet(spark):
 
 def test_batch_outputs_written_and_rerun(spark, tiny_dir, scratch):
     from panelspark.plans.batch import RatingTables, process_club_ratings, write_outputs
+    from panelspark.sources.csv_files import READ_OPTIONS
 
     result = process_club_ratings(RatingTables.load(spark, tiny_dir))
     for _ in range(2):  # a rerun replaces the outputs
@@ -140,5 +141,7 @@ def test_batch_outputs_written_and_rerun(spark, tiny_dir, scratch):
     assert processed.count() == result.processed.count()
     dates = [r.meeting_date for r in processed.collect()]
     assert dates == sorted(dates, key=lambda d: (d is not None, d or ""))  # nulls first, then by date
-    assert spark.read.parquet(paths["combined"]).count() == result.combined.count()
+    assert spark.read.options(**READ_OPTIONS).csv(paths["combined"]).count() == result.combined.count()
+    by_rater = spark.read.parquet(write_outputs(result, scratch + "/tables")["combined"])
+    assert by_rater.count() == result.combined.count() and by_rater.columns[-1] == "rater_id"
     assert spark.read.option("header", True).csv(paths["unmatched"]).count() == result.unmatched.count()
