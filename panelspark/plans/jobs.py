@@ -14,8 +14,10 @@ import datetime as dt
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.operators import correlation as corr_ops
+from panelspark.operators.correlation_history import correlation_history, yearly_sums
 from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
 from panelspark.plans import batch, books, dashboard, log_repair, predictions, publish, wide
@@ -313,6 +315,14 @@ def shared_items_per_pair(spark: SparkSession, folder: str) -> DataFrame:
     return corr_ops.shared_items(pair_correlation(spark, folder), dashboard.SHARED_ITEM_COLUMNS)
 
 
+def rater_correlation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rater pair's correlation as it stood at the end of each year; the yearly sums behind it are stored first."""
+    rows, raters = _rows_raters(spark, folder)
+    counts, sums = map(materialise, yearly_sums(rows, raters))
+    years = rows.select("club_id", F.year("meeting_date").alias("year")).distinct()
+    return correlation_history(years, counts, sums)
+
+
 def panel_trend(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.panel_trend(dashboard_rows(spark, folder))
 
