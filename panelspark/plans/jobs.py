@@ -21,6 +21,7 @@ from panelspark.operators.correlation_history import correlation_history, yearly
 from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
 from panelspark.plans import batch, books, dashboard, log_repair, predictions, publish, wide
+from panelspark.plans import input_problems as problems
 from panelspark.sources import exports, meetings, overlay, registry, repair
 from panelspark.session import materialise, scratch_folder, session_id
 from panelspark.tables import read_table
@@ -217,6 +218,14 @@ def identify_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return log_repair.identify_unmatched(b.unmatched, b.combined)
 
 
+def input_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything in the input that the batch job silently drops or doubles."""
+    b = batch_result(spark, folder)
+    return problems.input_problems(
+        b.tables.raters, b.tables.library_exports, read_table(spark, folder, "export_text"), unmapped_export_files(spark, folder),
+        b.meeting_log, b.unmatched, b.processed, overlay.ingest_overlay(b.tables.overlay_ratings))
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return batch.run_summary(batch_result(spark, folder))
 

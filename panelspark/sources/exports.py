@@ -100,7 +100,7 @@ def export_rows(spark: SparkSession, folder: str | list[str], source_file: F.Col
     )
 
 
-def _path_suffixes(path: F.Column) -> F.Column:
+def path_suffixes(path: F.Column) -> F.Column:
     """Every tail of a path that starts right after a '/'."""
     parts = F.split(path, "/")
     n = F.size(parts)
@@ -120,7 +120,7 @@ def file_rater_map(exports: DataFrame, raters: DataFrame) -> DataFrame:
     registered = raters.filter(F.col("export_file").isNotNull()).select(
         F.col("export_file").alias("_suffix"), "club_id", "rater_id", F.col("display_name").alias("rater_name")
     )
-    candidates = files.select("source_file", F.explode(_path_suffixes(F.col("source_file"))).alias("_suffix")).join(
+    candidates = files.select("source_file", F.explode(path_suffixes(F.col("source_file"))).alias("_suffix")).join(
         registered, "_suffix"
     )
     best = F.max_by(
