@@ -20,7 +20,7 @@ from panelspark.operators import correlation as corr_ops
 from panelspark.operators.correlation_history import correlation_history, yearly_sums
 from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
-from panelspark.plans import batch, books, dashboard, log_repair, predictions, publish, wide
+from panelspark.plans import batch, books, complete, dashboard, log_repair, predictions, publish, wide
 from panelspark.plans import input_problems as problems
 from panelspark.sources import exports, meetings, overlay, registry, repair
 from panelspark.session import materialise, scratch_folder, session_id
@@ -218,6 +218,17 @@ def identify_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return log_repair.identify_unmatched(b.unmatched, b.combined)
 
 
+def complete_club_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every meeting once with its book; also written by meeting date, next to the meetings that still have no book."""
+    b = batch_result(spark, folder)
+    table = materialise(complete.complete_club_table(
+        b.meeting_log, b.combined, identify_unmatched(spark, folder), overlay.ingest_overlay(b.tables.overlay_ratings), b.tables.raters))
+    out = scratch_folder(spark, "complete")
+    batch.save(table.orderBy(F.col("meeting_date").asc_nulls_first(), "club_id", "meeting_no"), f"{out}/processed")
+    batch.save(table.where("book_id is null"), f"{out}/unmatched")
+    return table
+
+
 def input_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Everything in the input that the batch job silently drops or doubles."""
     b = batch_result(spark, folder)

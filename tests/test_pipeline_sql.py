@@ -6,7 +6,7 @@ import pytest
 
 from panelspark.plans import jobs
 from panelspark.operators import match_sql, pivot_sql
-from panelspark.plans import batch_sql, input_problems_sql
+from panelspark.plans import batch_sql, complete_sql, input_problems_sql
 from panelspark.sources import ingest_sql
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -20,6 +20,7 @@ CASES = [
     ("process_club_ratings", jobs.process_club_ratings, batch_sql.PROCESSED_ROWS_SQL),
     ("dashboard_dataset", jobs.dashboard_dataset, batch_sql.DASHBOARD_ROWS_SQL),
     ("unmatched_meetings", jobs.unmatched_meetings, batch_sql.UNMATCHED_MEETINGS_SQL),
+    ("complete_club_table", jobs.complete_club_table, complete_sql.COMPLETE_CLUB_TABLE_SQL),
     ("input_problems", jobs.input_problems, input_problems_sql.INPUT_PROBLEMS_SQL),
     ("run_summary", jobs.run_summary, batch_sql.RUN_SUMMARY_SQL),
     ("match_titles_inner", jobs.match_titles_inner, match_sql.MATCH_TITLES_INNER_SQL),
