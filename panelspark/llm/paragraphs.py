@@ -1,7 +1,7 @@
 """Repeated passages: paragraphs that stand, exactly or nearly, in several documents.
 
-Paragraphs are lines, and also stretches that the words themselves mark out, so that a passage
-pasted into other text, or wrapped over short lines, is found as well.
+Paragraphs are long lines and blocks of short ones.  Stretches that the words themselves mark out
+are compared as well, so that a passage pasted into other text is found too.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.columns import small_batches
 from panelspark.llm.components import connected_components
-from panelspark.llm.hashing import byte_rows, mix, ordered_shingles, shingles, word_hashes
+from panelspark.llm.hashing import byte_rows, mix, ordered_shingles, word_hashes
 from panelspark.llm.near_text import linked_components
 from panelspark.session import materialise
 
 LEAST_WORDS = 40
 PASTED_WORDS = 50
 MOST_KEYS = 40
-STRETCH = 1 << 16
+PART_SHINGLES = 1 << 15
 
 
 def bands_for(similarity: float, recall: float = 0.999, unlike: float = 0.2, accident: float = 0.05) -> tuple[int, int]:
@@ -34,67 +34,111 @@ def bands_for(similarity: float, recall: float = 0.999, unlike: float = 0.2, acc
     raise ValueError(f"no {MOST_KEYS} bands reach a recall of {recall} at a similarity of {similarity}")
 
 
-def marked_stretches(hashes: np.ndarray, words: int, length: int, pasted: int) -> tuple[np.ndarray, np.ndarray]:
+def _over_rows(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Least or greatest of every ``width`` values in a row."""
+    span = 1
+    while 2 * span <= width:
+        values = least_or_most(values[:-span], values[span:])
+        span *= 2
+    rest = width - span
+    return least_or_most(values[:-rest], values[rest:]) if rest else values
+
+
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Places whose value is the least of some ``width`` values in a row."""
+    edge = np.zeros(width - 1, values.dtype)
+    least = np.concatenate([edge, _over_rows(np.minimum, values, width), edge])
+    return np.flatnonzero(_over_rows(np.maximum, least, width) == values)
+
+
+def marked_stretches(runs: np.ndarray, words: int, length: int, pasted: int) -> tuple[np.ndarray, np.ndarray]:
     """First words of stretches of ``length`` words, chosen by content alone, and a hash of each one's shingles.
 
-    A stretch begins at the least shingle hash of every ``pasted - length + 1`` shingles in a row.  So two texts
-    that share ``pasted`` words in a row always have an equal stretch, wherever those words stand.
+    ``runs`` are a text's shingles in order.  A stretch begins at the least of every ``pasted - length + 1`` of them in a row.
+    So two texts that share ``pasted`` words in a row always have an equal stretch, wherever those words stand.
     """
-    if len(hashes) < max(pasted, words):
+    if len(runs) < pasted - words + 1:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    runs = ordered_shingles(hashes, words)
-    views = np.lib.stride_tricks.sliding_window_view(runs, pasted - length + 1)
-    first = np.unique(np.concatenate([views[i:i + STRETCH].argmin(1) + np.arange(i, min(i + STRETCH, len(views))) for i in range(0, len(views), STRETCH)]))
     held = length - words + 1
+    first = least_places(runs, pasted - length + 1)
     first = first[first + held <= len(runs)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(runs, dtype=np.uint64)])
     return first, mix(sums[first + held] - sums[first]).view(np.int64)
 
 
+def paragraph_places(text: np.ndarray, starts: np.ndarray, least_words: int) -> np.ndarray:
+    """Paragraphs of ``least_words`` words or more as rows: first and end byte, first and end word.
+
+    A line with that many words is a paragraph; so are the shorter lines that follow each other up to a blank or a long line.
+    """
+    lines = np.concatenate([[0], np.flatnonzero(text == 10) + 1, [len(text)]])
+    at = np.searchsorted(starts, lines)
+    held = np.diff(at)
+    alone = (held == 0) | (held >= least_words)
+    first = np.flatnonzero(alone | np.append(True, alone[:-1]))
+    last = np.append(first[1:], len(held))
+    places = np.stack([lines[first], lines[last], at[first], at[last]], 1)
+    return places[places[:, 3] - places[:, 2] >= least_words]
+
+
+def band_keys(sets: list[np.ndarray], twist: np.ndarray) -> np.ndarray:
+    """MinHash band keys of shingle sets, one row a set; ``twist`` holds an odd factor for each band and hash."""
+    keys = np.empty((len(sets), len(twist)), np.int64)
+    ends = np.cumsum([len(s) for s in sets])
+    done = 0
+    while done < len(sets):
+        before = ends[done - 1] if done else 0
+        to = max(done + 1, int(np.searchsorted(ends, before + PART_SHINGLES, "right")))
+        held = np.concatenate(sets[done:to])
+        first = np.concatenate([[0], ends[done:to - 1] - before])
+        for band, factors in enumerate(twist):
+            key = np.full(to - done, band, np.uint64)
+            for factor in factors:
+                key = mix(key + np.minimum.reduceat(held * factor, first))
+            keys[done:to, band] = key.view(np.int64)
+        done = to
+    return keys
+
+
 def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: int, least_words: int, pasted_words: int) -> DataFrame:
-    """Each line of ``least_words`` words or more: document, place in bytes, set size, set hash as ``id``, band keys and text.
+    """Each paragraph of ``least_words`` words or more: document, place in bytes, set size, set hash as ``id``, band keys and text.
 
     The marked stretches of each text follow as rows without keys and text; ``again`` is true where an equal one stands earlier in the text.
     """
-    bands, rows = bands_for(percent / 100)
-    rng = np.random.default_rng(11)
-    twist = rng.integers(1, 1 << 63, (bands * rows, 1), dtype=np.uint64)
+    twist = np.random.default_rng(11).integers(1, 1 << 63, bands_for(percent / 100), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.string(), pa.bool_()]
+        names = ["doc_id", "start", "end", "n", "id", "keys", "text", "again"]
         for batch in batches:
-            out: list[list] = [[], [], [], [], [], [], []]
+            sets: list[np.ndarray] = []
+            places, lines = [np.empty((0, 3), np.int64)], []
             marked: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(5)]
             for doc, raw in zip(batch.column(0).to_pylist(), byte_rows(batch.column(1))):
                 hashes, starts = word_hashes(raw)
                 if len(hashes) < least_words:
                     continue
-                first, whole = marked_stretches(hashes, words, least_words, pasted_words)
+                runs = ordered_shingles(hashes, words)
+                first, whole = marked_stretches(runs, words, least_words, pasted_words)
                 bounds = np.append(starts, len(raw))
                 again = np.ones(len(first), np.int64)
                 again[np.unique(whole, return_index=True)[1]] = 0
                 for column, value in zip(marked, (np.full(len(first), doc), bounds[first], bounds[first + least_words], whole, again)):
                     column.append(value)
-                lines = np.concatenate([[0], np.flatnonzero(raw == 10) + 1, [len(raw)]])
-                at = np.searchsorted(starts, lines)
-                for i in np.flatnonzero(np.diff(at) >= least_words).tolist():
-                    found = shingles(hashes[at[i]:at[i + 1]], words)
-                    low = np.full((bands * rows, 1), np.iinfo(np.uint64).max, np.uint64)
-                    for part in range(0, len(found), 4096):
-                        low = np.minimum(low, mix(found[None, part:part + 4096] ^ twist).min(1, keepdims=True))
-                    low = low.reshape(bands, rows)
-                    band = np.arange(bands, dtype=np.uint64)
-                    for r in range(rows):
-                        band = mix(band + low[:, r])
-                    line = raw[lines[i]:lines[i + 1]].tobytes()
-                    whole = int(mix(np.array([found.sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0])
-                    for column, value in zip(out, (doc, int(lines[i]), int(lines[i + 1]), len(found), whole, band.view(np.int64), line.decode("utf-8", "replace"))):
-                        column.append(value)
-            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.string()]
-            names = ["doc_id", "start", "end", "n", "id", "keys", "text", "again"]
-            yield pa.RecordBatch.from_arrays([*[pa.array(c, k) for c, k in zip(out, kinds)], pa.nulls(len(out[0]), pa.bool_())], names)
+                found = paragraph_places(raw, starts, least_words)
+                places.append(np.column_stack([np.full(len(found), doc), found[:, :2]]))
+                for start, end, one, other in found.tolist():
+                    sets.append(np.unique(runs[one:other - words + 1]))
+                    lines.append(raw[start:end].tobytes().decode("utf-8", "replace"))
+            at = np.concatenate(places)
+            size = np.array([len(s) for s in sets], np.int64)
+            whole = mix(np.array([s.sum() for s in sets], np.uint64) + size.astype(np.uint64)).view(np.int64)
+            keys = band_keys(sets, twist)
+            keys = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (at[:, 0], at[:, 1], at[:, 2], size, whole)), keys, pa.array(lines, pa.string()), pa.nulls(len(sets), pa.bool_())], names)
             doc, start, end, whole, again = (pa.array(np.concatenate(c), pa.int64()) for c in marked)
             size = pa.array(np.full(len(doc), least_words - words + 1), pa.int64())
-            yield pa.RecordBatch.from_arrays([doc, start, end, size, whole, *(pa.nulls(len(doc), k) for k in kinds[5:]), again.cast(pa.bool_())], names)
+            yield pa.RecordBatch.from_arrays([doc, start, end, size, whole, *(pa.nulls(len(doc), k) for k in kinds[5:7]), again.cast(pa.bool_())], names)
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(
         describe, "doc_id long, start long, end long, n long, id long, keys array<long>, text string, again boolean")
@@ -119,31 +163,28 @@ def _repeated_stretches(stretches: DataFrame) -> DataFrame:
         "doc_id", "start", "end", "cluster", ((F.col("doc_id") == F.col("first")) & ~F.col("again")).alias("kept"))
 
 
-def _one_cluster(found: DataFrame) -> DataFrame:
-    """The finds with one cluster for all that overlap in some document, directly or through others."""
-    found = materialise(found)
-    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    links = found.withColumn("widest", F.max(F.struct("end", "cluster")).over(before)).where("start < widest.end")
-    linked = materialise(connected_components(links.select(F.col("cluster").alias("a"), F.col("widest.cluster").alias("b"))))
-    linked = linked.select(F.col("id").alias("cluster"), "component")
-    return found.join(linked, "cluster", "left").withColumn("cluster", F.coalesce("component", "cluster")).drop("component")
-
+def _joined(paragraphs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The repeated paragraphs, and the repeated stretches outside them with those that overlap joined to one passage.
 
-def _joined(lines: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The repeated lines, and the repeated stretches outside them with those that overlap joined to one passage.
-
-    The windows hold the finds of one document.
+    Finds that overlap in some document, directly or through others, get one cluster: each run of them links its clusters to
+    its smallest one, so that copies of a long text give the same few links.  The windows hold the finds of one document.
     """
-    so_far = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_line = F.coalesce(F.max(F.when(F.col("line"), F.col("end"))).over(so_far) >= F.col("end"), F.lit(False))
-    found = _one_cluster(lines.withColumn("line", F.lit(True)).unionByName(stretches.withColumn("line", F.lit(False))))
-    found = found.withColumn("in_line", in_line).where("line or not in_line")
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    before, so_far = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = paragraphs.withColumn("line", F.lit(True)).unionByName(stretches.withColumn("line", F.lit(False)))
+    found = found.withColumn("apart", F.coalesce(F.col("start") >= F.max("end").over(before), F.lit(True)).cast("int"))
+    found = found.withColumn("in_line", F.coalesce(F.max(F.when(F.col("line"), F.col("end"))).over(so_far) >= F.col("end"), F.lit(False)))
+    found = found.withColumn("run", F.sum("apart").over(so_far)).drop("apart")
+    found = materialise(found.withColumn("least", F.min("cluster").over(Window.partitionBy("doc_id", "run"))).drop("run"))
+    links = found.where("cluster != least").select(F.col("cluster").alias("a"), F.col("least").alias("b"))
+    linked = connected_components(links).select(F.col("id").alias("cluster"), "component")
+
     run = Window.partitionBy("doc_id", "line", "kept").orderBy("start", "end")
     begins = F.col("line") | F.coalesce(F.col("start") >= F.max("end").over(run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     passage = F.sum(F.col("begins").cast("int")).over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return found.withColumn("begins", begins).withColumn("passage", passage).groupBy("doc_id", "line", "kept", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster")
-    ).select("doc_id", "start", "end", "cluster", "kept")
+    passages = found.where("line or not in_line").withColumn("begins", begins).withColumn("passage", passage).groupBy("doc_id", "line", "kept", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("least").alias("cluster"))
+    return passages.join(linked, "cluster", "left").select("doc_id", "start", "end", F.coalesce("component", "cluster").alias("cluster"), "kept")
 
 
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
@@ -151,11 +192,12 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Every passage that repeats across documents.
 
     Columns: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``cluster``, and ``kept``, which is true for the
-    first place, by document and start, of each line or stretch: the others are what a clean-up removes.  Passages that overlap in
+    first place, by document and start, of each paragraph or stretch: the others are what a clean-up removes.  Passages that overlap in
     a document have one cluster, which can so keep words that only some of its documents share.
 
-    Lines of ``least_words`` words or more link when at least ``percent`` of their distinct
-    ``words``-word shingles are common to both, counted exactly for lines that collide in a MinHash band; clusters are
+    Paragraphs are lines of ``least_words`` words or more, and blocks of shorter lines with as many words together, up to a blank or a
+    long line.  So one that is wrapped equals the same one on a single line.  Two link when at least ``percent`` of their distinct
+    ``words``-word shingles are common to both, counted exactly for those that collide in a MinHash band; clusters are
     the components of these links and of overlaps.  ``pasted_words`` words in a row that are common to two documents are always found, also inside
     other text and over several lines, by stretches of ``least_words`` words with equal shingles.  Null and empty texts, and rows without an id, have no passages.
     """
