@@ -101,20 +101,19 @@ def band_keys(sets: list[np.ndarray], twist: np.ndarray) -> np.ndarray:
 
 
 def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: int, least_words: int, pasted_words: int) -> DataFrame:
-    """Each paragraph of ``least_words`` words or more: document, place in bytes, set size, set hash as ``id``, band keys and text.
+    """Each paragraph of ``least_words`` words or more: document, hash of its text as ``version``, place in bytes, set size, set hash as ``id`` and band keys.
 
-    The marked stretches of each text follow as rows without keys and text; ``again`` is true where an equal one stands earlier in the text.
+    The marked stretches of each text follow as rows without version and keys; ``again`` is true where an equal one stands earlier in the text.
     """
     twist = np.random.default_rng(11).integers(1, 1 << 63, bands_for(percent / 100), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.string(), pa.bool_()]
-        names = ["doc_id", "start", "end", "n", "id", "keys", "text", "again"]
+        names = ["doc_id", "start", "length", "n", "id", "version", "keys", "again"]
         for batch in batches:
             sets: list[np.ndarray] = []
-            places, lines = [np.empty((0, 3), np.int64)], []
+            places = [np.empty((0, 4), np.int64)]
             marked: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(5)]
-            for doc, raw in zip(batch.column(0).to_pylist(), byte_rows(batch.column(1))):
+            for doc, version, raw in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), byte_rows(batch.column(1))):
                 hashes, starts = word_hashes(raw)
                 if len(hashes) < least_words:
                     continue
@@ -123,25 +122,23 @@ def paragraph_sets(docs: DataFrame, key: str, text: str, words: int, percent: in
                 bounds = np.append(starts, len(raw))
                 again = np.ones(len(first), np.int64)
                 again[np.unique(whole, return_index=True)[1]] = 0
-                for column, value in zip(marked, (np.full(len(first), doc), bounds[first], bounds[first + least_words], whole, again)):
+                for column, value in zip(marked, (np.full(len(first), doc), bounds[first], bounds[first + least_words] - bounds[first], whole, again)):
                     column.append(value)
                 found = paragraph_places(raw, starts, least_words)
-                places.append(np.column_stack([np.full(len(found), doc), found[:, :2]]))
-                for start, end, one, other in found.tolist():
-                    sets.append(np.unique(runs[one:other - words + 1]))
-                    lines.append(raw[start:end].tobytes().decode("utf-8", "replace"))
+                places.append(np.column_stack([np.full(len(found), doc), found[:, 0], found[:, 1] - found[:, 0], np.full(len(found), version)]))
+                sets += [np.unique(runs[one:other - words + 1]) for one, other in found[:, 2:].tolist()]
             at = np.concatenate(places)
             size = np.array([len(s) for s in sets], np.int64)
             whole = mix(np.array([s.sum() for s in sets], np.uint64) + size.astype(np.uint64)).view(np.int64)
             keys = band_keys(sets, twist)
             keys = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (at[:, 0], at[:, 1], at[:, 2], size, whole)), keys, pa.array(lines, pa.string()), pa.nulls(len(sets), pa.bool_())], names)
-            doc, start, end, whole, again = (pa.array(np.concatenate(c), pa.int64()) for c in marked)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (at[:, 0], at[:, 1], at[:, 2], size, whole, at[:, 3])), keys, pa.nulls(len(sets), pa.bool_())], names)
+            doc, start, length, whole, again = (pa.array(np.concatenate(c), pa.int64()) for c in marked)
             size = pa.array(np.full(len(doc), least_words - words + 1), pa.int64())
-            yield pa.RecordBatch.from_arrays([doc, start, end, size, whole, *(pa.nulls(len(doc), k) for k in kinds[5:7]), again.cast(pa.bool_())], names)
+            yield pa.RecordBatch.from_arrays([doc, start, length, size, whole, pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), keys.type), again.cast(pa.bool_())], names)
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(
-        describe, "doc_id long, start long, end long, n long, id long, keys array<long>, text string, again boolean")
+    return docs.select(F.col(key).cast("long"), text, F.xxhash64(text)).mapInArrow(
+        describe, "doc_id long, start long, length long, n long, id long, version long, keys array<long>, again boolean")
 
 
 def _repeated(places: DataFrame) -> DataFrame:
@@ -202,14 +199,20 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     other text and over several lines, by stretches of ``least_words`` words with equal shingles.  Null and empty texts, and rows without an id, have no passages.
     """
     small_batches(docs.sparkSession)
-    found = materialise(paragraph_sets(docs.where(F.col(key).isNotNull()), key, text, words, percent, least_words, pasted_words))
+    docs = docs.where(F.col(key).isNotNull())
+    found = materialise(paragraph_sets(docs, key, text, words, percent, least_words, pasted_words))
     lines = found.where("keys is not null")
     vertices = lines.groupBy("id").agg(F.any_value("n").alias("n"), F.any_value("keys").alias("keys"))
 
     def texts(ids: DataFrame) -> DataFrame:
-        return lines.select("id", "text").join(ids, "id").groupBy("id").agg(F.min("text").alias("text"))
+        """The text of one place of each id, cut from its document."""
+        first = lines.join(ids, "id").groupBy("id").agg(F.min(F.struct("doc_id", "version", "start", "length")).alias("at"))
+        whole = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).cast("binary").alias("text"))
+        cut = F.expr("substring(text, cast(start + 1 as int), cast(length as int))").cast("string")
+        return whole.join(materialise(first.select("id", "at.*")), ["doc_id", "version"]).select("id", cut.alias("text")).dropDuplicates(["id"])
 
     components = linked_components(vertices, texts, None, words, percent)
-    placed = lines.drop("keys", "text", "n", "again").join(components, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
-    stretches = found.where("keys is null").select("doc_id", "start", "end", "id", "again")
+    end = (F.col("start") + F.col("length")).alias("end")
+    placed = lines.select("doc_id", "start", end, "id").join(components, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
+    stretches = found.where("keys is null").select("doc_id", "start", end, "id", "again")
     return _joined(_repeated(placed), _repeated_stretches(stretches))
