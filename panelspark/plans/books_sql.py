@@ -27,3 +27,14 @@ ranked AS (
 )
 SELECT club_id, position, book_id, book[1] AS title, book[2] AS author, n_wanting, external_rating FROM ranked WHERE position <= 10
 """
+
+SIMILAR_CLUBS_SQL = f"""
+WITH taste AS (SELECT club_id, book_id, avg(rating) AS v FROM ({INGEST_LIBRARY_EXPORTS_SQL}) WHERE rating IS NOT NULL AND club_id IS NOT NULL GROUP BY ALL),
+pairs AS (
+    SELECT a.club_id, b.club_id AS other_club_id, count(*) AS n_shared, round(corr(a.v, b.v), 6) AS corr
+    FROM taste a JOIN taste b ON a.book_id = b.book_id AND a.club_id != b.club_id
+    GROUP BY ALL HAVING count(*) >= 10 AND min(a.v) < max(a.v) AND min(b.v) < max(b.v)
+)
+SELECT club_id, row_number() OVER (PARTITION BY club_id ORDER BY corr DESC, n_shared DESC, other_club_id) AS position, other_club_id, n_shared, corr
+FROM pairs QUALIFY position <= 10
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import correlation as corr_ops
+from panelspark.operators import similar_clubs as clubs
 from panelspark.operators.correlation_history import correlation_history, yearly_sums
 from panelspark.operators.match import match_report, match_titles
 from panelspark.operators.pivot import pivot_ratings as build_items
@@ -462,6 +463,11 @@ def next_reads(spark: SparkSession, folder: str) -> DataFrame:
     return books.next_reads(b.combined, b.meeting_log)
 
 
+def similar_clubs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each club the ten clubs whose ratings are most like its own."""
+    return clubs.similar_clubs(batch_result(spark, folder).combined)
+
+
 # ---------------------------------------------------------------- all dashboard tables
 
 DASHBOARD_TABLES = [

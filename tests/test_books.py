@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators.quantiles import box_stats
+from panelspark.operators.similar_clubs import similar_clubs
 from panelspark.plans import jobs, publish
-from panelspark.plans.books_sql import DECADE_RATING_BOX_STATS_SQL, NEXT_READS_SQL
+from panelspark.plans.books_sql import DECADE_RATING_BOX_STATS_SQL, NEXT_READS_SQL, SIMILAR_CLUBS_SQL
 from panelspark.plans.predictions import predict_unrated
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import duck
@@ -54,12 +55,19 @@ def test_quartiles_of_groups(spark, sizes):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("job,sql", [(jobs.decade_rating_box_stats, DECADE_RATING_BOX_STATS_SQL), (jobs.next_reads, NEXT_READS_SQL)], ids=["decades", "next_reads"])
+@pytest.mark.parametrize("job,sql", [(jobs.decade_rating_box_stats, DECADE_RATING_BOX_STATS_SQL), (jobs.next_reads, NEXT_READS_SQL), (jobs.similar_clubs, SIMILAR_CLUBS_SQL)], ids=["decades", "next_reads", "similar_clubs"])
 def test_book_questions_match_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), duck(path), sql)
 
 
+def test_similar_clubs_do_not_depend_on_blocks(spark, small_dir):
+    combined = jobs.ingest_library_exports(spark, small_dir)
+    whole = similar_clubs(combined)
+    assert whole.count() and rows_of_spark(similar_clubs(combined, block_clubs=7)) == rows_of_spark(whole)
+    assert similar_clubs(combined.limit(0)).count() == 0
+
+
 def test_dashboard_is_published_as_a_whole(spark, tiny_dir, scratch):
     found = {r["dataset"]: r for r in jobs.publish_dashboard(spark, tiny_dir, scratch).collect()}
     assert len(found) == len(jobs.DASHBOARD_TABLES)
