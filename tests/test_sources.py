@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,14 @@ def test_batch_outputs_written_and_rerun(spark, tiny_dir, scratch):
     by_rater = spark.read.parquet(write_outputs(result, scratch + "/tables")["combined"])
     assert by_rater.count() == result.combined.count() and by_rater.columns[-1] == "rater_id"
     assert spark.read.option("header", True).csv(paths["unmatched"]).count() == result.unmatched.count()
+
+
+def test_combined_files_do_not_grow_with_the_raters(spark, scratch):
+    from types import SimpleNamespace
+
+    from panelspark.plans.batch import ROW_KEY, write_outputs
+
+    rows = spark.range(300).select(F.col("id").alias("rater_id"), F.col("id").alias("book_id"))
+    none = spark.createDataFrame([], ", ".join(f"{c} string" for c in [*ROW_KEY, "meeting_date"]))
+    paths = write_outputs(SimpleNamespace(processed=none, unmatched=none, combined=rows), scratch)
+    assert len(list(Path(paths["combined"]).rglob("*.parquet"))) < 100 and spark.read.parquet(paths["combined"]).count() == 300
