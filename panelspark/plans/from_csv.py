@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.plans.batch import RatingTables, write_outputs
 from panelspark.plans.jobs import SharedBatch
+from panelspark.session import materialise
 from panelspark.sources.csv_tables import MEETING_TABLE, SHEET_TABLE, typed_csv
 from panelspark.sources.exports import read_export_csv_dir
 
@@ -15,7 +16,8 @@ def process_from_csv(spark: SparkSession, exports: str, log: str, sheet: str, ra
 
     An export row belongs to the rater whose registered file ends its file's path.  Fails when the export folder holds no CSV file or the log no row.
     """
-    tables = RatingTables(raters, read_export_csv_dir(spark, exports), typed_csv(spark, log, MEETING_TABLE), typed_csv(spark, sheet, SHEET_TABLE))
+    # Several steps read the export rows; the files are parsed once.
+    tables = RatingTables(raters, materialise(read_export_csv_dir(spark, exports)), typed_csv(spark, log, MEETING_TABLE), typed_csv(spark, sheet, SHEET_TABLE))
     result = SharedBatch(tables)
     write_outputs(result, out, "csv")
     return result.processed
