@@ -1,7 +1,9 @@
 """Vector operators against brute force on made-up vectors."""
 
 import numpy as np
+import pytest
 
+from panelspark.llm import vector_search
 from panelspark.llm.near_vectors import similar_vectors
 from panelspark.llm.vector_search import top_k
 
@@ -18,6 +20,20 @@ def test_top_k_equals_brute_force(spark):
     assert found.query_id.nunique() == 50
 
 
+@pytest.mark.parametrize("scale", [1, 1 << 20, 1 << 26])  # small, exact in doubles, and beyond them
+def test_top_k_broadcasts_nothing_and_is_exact(spark, monkeypatch, scale):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 40)
+    monkeypatch.setattr(vector_search, "LEAST_LANES", 3)
+    v = np.random.default_rng(4).integers(-9, 10, (400, 6)) * scale + np.arange(400)[:, None] % 3
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, v array<long>")
+    result = top_k(table.where("id % 20 = 0"), table, 5)
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    found = {(r["query_id"], r["rank"]): (r["id"], r["score"]) for r in result.collect()}
+    for q in range(0, 400, 20):
+        order = sorted((-int(v[i] @ v[q]), i) for i in range(400) if i != q)[:5]
+        assert [found[q, rank + 1] for rank in range(5)] == [(i, -score) for score, i in order]
+
+
 def test_top_k_of_odd_rows(spark):
     table = spark.createDataFrame([(0, [1, 2]), (1, None), (2, [None, 1]), (3, [4]), (3, [4]), (None, [9, 9])], "id long, v array<long>")
     assert [(r["query_id"], r["id"], r["score"]) for r in top_k(table, table, 5).orderBy("query_id").collect()] == [(0, 3, 4), (3, 0, 4)]
