@@ -1,4 +1,8 @@
-"""Scoring texts with a class-based bigram model: words share statistics through classes that exchange clustering finds."""
+"""Scoring texts with a class-based bigram model: words share statistics through classes that exchange clustering finds.
+
+The most frequent words exchange classes in turn; all others are first grouped by their endings.  Then every one of these words chooses a class
+of its own, from the classes that stand before and after it in all texts.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from panelspark.llm.hashing import byte_rows, word_ends, word_hashes
 from panelspark.session import materialise
 
 ENDINGS = 255
-UNITS = 1024  # the end of a text, the word endings, and the most frequent words
+UNITS = 1024  # the end of a text, the word endings, and the most frequent words: what exchange clustering starts from
 CLASSES = 32
 TABLE_WORDS = 1 << 18
 ADDED = 0.1
@@ -46,6 +51,10 @@ class Units:
         return np.where(self.words[at] == hashes, at + 1 + ENDINGS, endings)
 
 
+def _gain(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1e-300))
+
+
 def exchange(pairs: np.ndarray, n_classes: int, rounds: int = 12) -> np.ndarray:
     """Classes of the units of a bigram count matrix.
 
@@ -61,9 +70,6 @@ def exchange(pairs: np.ndarray, n_classes: int, rounds: int = 12) -> np.ndarray:
     member = np.eye(n_classes)[classes]
     counts = member.T @ pairs @ member
 
-    def gain(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1e-300))
-
     for _ in range(rounds):
         moved = 0
         for u in order:
@@ -75,9 +81,9 @@ def exchange(pairs: np.ndarray, n_classes: int, rounds: int = 12) -> np.ndarray:
             counts[:, own] -= before
             counts[own, own] -= self_pairs
             rows, columns, diagonal = counts.sum(1), counts.sum(0), np.diag(counts)
-            score = (gain(counts + after) - gain(counts)).sum(1) + (gain(counts + before[:, None]) - gain(counts)).sum(0)
-            score += gain(diagonal + after + before + self_pairs) - gain(diagonal + after) - gain(diagonal + before) + gain(diagonal)
-            score -= gain(rows + after.sum() + self_pairs) - gain(rows) + gain(columns + before.sum() + self_pairs) - gain(columns)
+            score = (_gain(counts + after) - _gain(counts)).sum(1) + (_gain(counts + before[:, None]) - _gain(counts)).sum(0)
+            score += _gain(diagonal + after + before + self_pairs) - _gain(diagonal + after) - _gain(diagonal + before) + _gain(diagonal)
+            score -= _gain(rows + after.sum() + self_pairs) - _gain(rows) + _gain(columns + before.sum() + self_pairs) - _gain(columns)
             score[0] = -np.inf
             best = int(score.argmax())
             if score[best] <= score[own] + 1e-6:
@@ -94,55 +100,77 @@ def exchange(pairs: np.ndarray, n_classes: int, rounds: int = 12) -> np.ndarray:
     return classes
 
 
+def best_classes(between: np.ndarray, own: np.ndarray, starts: np.ndarray, sides: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The class that makes the corpus likeliest for each word of a batch, all weighed against the same counts ``between`` of class pairs.
+
+    A word's neighbours are a run of ``sides`` that begins at its place in ``starts``: the class of a word before it, or that of one after it
+    plus the number of classes, ``n`` times each.  ``own`` is the class in which ``between`` counts the word.
+    """
+    classes = len(between)
+    lengths = np.diff(np.append(starts, len(sides)))
+    # Row s holds the counts of all classes next to side s; the last two rows are the classes' sizes as second and as first of a pair.
+    counts = np.vstack([between, between.T, between.sum(0), between.sum(1)])
+
+    def change(rows: np.ndarray, held: np.ndarray, added: np.ndarray) -> np.ndarray:
+        base = counts[rows]
+        base[np.arange(len(rows)), held] -= added
+        base = np.maximum(base, 0)
+        return _gain(base + added[:, None]) - _gain(base)
+
+    score = np.add.reduceat(change(sides, np.repeat(own, lengths), n), starts)
+    for row, side in ((2 * classes, sides < classes), (2 * classes + 1, sides >= classes)):
+        score -= change(np.full(len(own), row), own, np.add.reduceat(n * side, starts))
+    score[:, 0] = -np.inf
+    best = score.argmax(1)
+    at = np.arange(len(own))
+    return np.where(score[at, best] > score[at, own] + 1e-6, best, own)
+
+
 @dataclass(frozen=True)
-class ClassModel:
-    """Everything scoring needs but the counts of rare words, which stay in the table ``counts`` (``word``, ``n``)."""
+class Vocabulary:
+    """The learned words: all of them in the table ``words`` (``word``, ``n``, ``class``), the most frequent also at hand in every task."""
 
-    counts: DataFrame
+    words: DataFrame
+    frequent: Broadcast  # hashes, sorted, with their counts and classes
     units: Units
-    classes: np.ndarray
+    unit_classes: np.ndarray  # also the classes of words never seen, by their endings
+
+
+@dataclass(frozen=True)
+class ClassModel:
+    """Everything scoring needs."""
+
+    vocabulary: Vocabulary
     moves: np.ndarray  # log10 chance of a class after another
     rooms: np.ndarray  # log10 of each class's smoothed size
-    words: np.ndarray
-    word_counts: np.ndarray
     tokens: int
     distinct: int
     texts: int
 
 
-def fit(docs: DataFrame, text: str = "text", n_classes: int = CLASSES, table_words: int = TABLE_WORDS) -> ClassModel:
-    """Count all words and word pairs of ``docs`` and cluster the words.
-
-    Null and empty texts count as an end alone.  What reaches the driver has a fixed size: the pair counts of 1,024 units and the ``table_words`` most frequent words.
-    """
-    small_batches(docs.sparkSession)
-
+def _count_words(docs: DataFrame, text: str) -> DataFrame:
+    """How often every word occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def table() -> pa.RecordBatch:
-            words = np.concatenate([h for h, _ in held]) if held else np.empty(0, np.int64)
-            endings = np.concatenate([e for _, e in held]) if held else np.empty(0, np.int64)
-            found, first, n = np.unique(words, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(endings[first].astype(np.int64)), pa.array(n.astype(np.int64))], ["word", "ending", "n"])
+            found, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["word", "n"])
 
         for batch in batches:
             for raw in byte_rows(batch.column(0)):
-                held.append(words_of(raw))
-                size += len(held[-1][0])
+                held.append(word_hashes(raw)[0].view(np.int64))
+                size += len(held[-1])
                 if size >= TASK_WORDS:
                     yield table()
                     held, size = [], 0
         yield table()
 
-    counts = materialise(docs.select(text).mapInArrow(count, "word long, ending long, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
-    texts = docs.count()
-    sizes = counts.agg(F.count("*"), F.sum("n"), *[F.count_if(F.col("n") >= (1 << i)) for i in range(48)]).first()
-    least = next(1 << i for i in range(48) if sizes[2 + i] <= table_words)
-    table = counts.where(F.col("n") >= least).select("word", "n").toPandas().sort_values("word")
-    frequent = counts.orderBy(F.desc("n"), "word").limit(UNITS - 1 - ENDINGS).toPandas()
-    units = Units(np.sort(frequent["word"].to_numpy(np.int64)))
+    return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+
+def _pair_units(docs: DataFrame, text: str, units: Units) -> np.ndarray:
+    """How often each unit follows each other one."""
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(UNITS * UNITS, np.int64)
         for batch in batches:
@@ -155,65 +183,174 @@ def fit(docs: DataFrame, text: str = "text", n_classes: int = CLASSES, table_wor
         pairs = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen[pairs])], ["pair", "n"])
 
-    pairs = docs.select(text).mapInArrow(pair_up, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    matrix = np.zeros(UNITS * UNITS)
-    matrix[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    matrix = matrix.reshape(UNITS, UNITS)
-    classes = exchange(matrix, n_classes)
+    return _matrix(docs.select(text).mapInArrow(pair_up, "pair long, n long"), UNITS)
+
+
+def _matrix(pairs: DataFrame, size: int) -> np.ndarray:
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    matrix = np.zeros(size * size)
+    matrix[found["pair"].to_numpy(np.int64)] = found["n"]
+    return matrix.reshape(size, size)
+
+
+def _choose_classes(docs: DataFrame, text: str, units: Units, classes: np.ndarray, between: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every word that is no unit of its own."""
+    n_classes = len(between)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def table() -> pa.RecordBatch:
+            words, own, before, after = (np.concatenate(part) for part in zip((np.empty(0, np.int64),) * 4, *held))
+            found, first, at = np.unique(words, return_index=True, return_inverse=True)
+            keys, n = np.unique(np.concatenate([at * 2 * n_classes + before, at * 2 * n_classes + n_classes + after]), return_counts=True)
+            at = keys // (2 * n_classes)
+            return pa.RecordBatch.from_arrays([pa.array(found[at]), pa.array(own[first][at].astype(np.int32)), pa.array((keys % (2 * n_classes)).astype(np.int32)),
+                                               pa.array(n.astype(np.int64))], ["word", "own", "side", "n"])
+
+        for batch in batches:
+            for raw in byte_rows(batch.column(0)):
+                hashes, endings = words_of(raw)
+                found = units.of(hashes, endings)
+                line = classes[np.concatenate([[0], found, [0]])]
+                other = np.flatnonzero(found <= ENDINGS)
+                held.append((hashes[other], line[other + 1], line[other], line[other + 2]))
+                size += len(other)
+                if size >= TASK_WORDS:
+                    yield table()
+                    held, size = [], 0
+        yield table()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            lists = batch.column(2)
+            entries = lists.flatten()
+            side, n = (entries.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+            starts = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))[:-1]).astype(np.int64)
+            best = best_classes(between, batch.column(1).to_numpy().astype(np.int64), starts, side, n)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(n * (side < n_classes), starts)), pa.array(best.astype(np.int32))], ["word", "n", "class"])
+
+    # Dealt out by word once; both groupings keep to that.
+    seen = docs.select(text).mapInArrow(neighbours, "word long, own int, side int, n long").repartition("word")
+    seen = seen.groupBy("word", "side").agg(F.min("own").alias("own"), F.sum("n").alias("n"))
+    return seen.groupBy("word").agg(F.min("own").alias("own"), F.collect_list(F.struct("side", "n")).alias("sides")).mapInArrow(choose, "word long, n long, class int")
+
+
+def fit(docs: DataFrame, text: str = "text", n_classes: int = CLASSES, table_words: int = TABLE_WORDS) -> ClassModel:
+    """Count all words of ``docs`` and give each a class.
+
+    Null and empty texts count as an end alone.  What reaches the driver has a fixed size: the pair counts of 1,024 units and the ``table_words`` most frequent words.
+    """
+    spark = docs.sparkSession
+    small_batches(spark)
+    texts = docs.count()
+    counts = materialise(_count_words(docs, text))
+    top = counts.orderBy(F.desc("n"), "word").limit(UNITS - 1 - ENDINGS).toPandas().sort_values("word")
+    units = Units(top["word"].to_numpy(np.int64))
+    pairs = _pair_units(docs, text, units)
+    classes = exchange(pairs, n_classes)
     member = np.eye(n_classes)[classes]
-    between = member.T @ matrix @ member
+
+    own = spark.createDataFrame([(int(w), int(n), int(c)) for w, n, c in zip(top["word"], top["n"], classes[1 + ENDINGS:])], "word long, n long, class int")
+    words = materialise(_choose_classes(docs, text, units, classes, member.T @ pairs @ member).unionByName(own))
+    sizes = words.agg(F.count("*"), F.sum("n"), *[F.count_if(F.col("n") >= (1 << i)) for i in range(48)]).first()
+    least = next(1 << i for i in range(48) if sizes[2 + i] <= table_words)
+    table = words.where(F.col("n") >= least).toPandas().sort_values("word")
+    frequent = spark.sparkContext.broadcast(tuple(table[c].to_numpy(np.int64) for c in ("word", "n", "class")))
+    vocabulary = Vocabulary(words, frequent, units, classes)
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(n_classes * n_classes, np.int64)
+        for batch in batches:
+            for line in byte_rows(batch.column(0)):
+                line = line.astype(np.int64)
+                seen += np.bincount(line[:-1] * n_classes + line[1:], minlength=len(seen))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["pair", "n"])
+
+    between = _matrix(class_lines(docs.select(F.lit(None).cast("long").alias("id"), text), vocabulary).select("line").mapInArrow(pair_up, "pair long, n long"), n_classes)
     size = between.sum(0)
     share = (size + 1) / (size + 1).sum()
     moves = np.log10((between + PRIOR * share) / (between.sum(1, keepdims=True) + PRIOR))
-    by_ending = counts.groupBy("ending").count().toPandas()
-    distinct = np.zeros(UNITS)
-    distinct[by_ending["ending"].to_numpy(np.int64)] = by_ending["count"]
-    distinct -= np.bincount(frequent["ending"].to_numpy(np.int64), minlength=UNITS)
-    distinct[1 + ENDINGS:1 + ENDINGS + len(frequent)] = 1
+    distinct = np.zeros(n_classes)
+    for found in words.groupBy("class").count().collect():
+        distinct[found["class"]] = found["count"]
     distinct[0] = 1
-    rooms = np.log10(size + ADDED * (member.T @ distinct + 1))
-    return ClassModel(counts, units, classes, moves, rooms, table["word"].to_numpy(np.int64), table["n"].to_numpy(np.int64),
-                      (sizes[1] or 0) + texts, sizes[0] + (texts > 0), texts)
+    return ClassModel(vocabulary, moves, np.log10(size + ADDED * (distinct + 1)), (sizes[1] or 0) + texts, sizes[0] + (texts > 0), texts)
 
 
-def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``n_tokens`` (words and the end), ``n_known``, ``base_score`` and ``score``.
+def class_lines(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each row of ``docs`` (an id and a text) the classes of its words between two ends, one byte each, as ``line``.
 
-    Both scores are log10 chances of the whole text: ``base_score`` takes each token alone, with 0.1 added to all counts; ``score`` is
-    the class model's, a class after the class before it and then the word within its class, smoothed alike.
-    Counts of frequent words are at hand in every task; those of rare words come by a join.  A null text is empty: an end alone.
+    ``n_known`` counts the learned words and ``found`` adds up the logarithms of all words' smoothed counts.
+    Frequent words are at hand in every task; all others come by a join.
     """
-    small_batches(docs.sparkSession)
-    table = docs.sparkSession.sparkContext.broadcast((model.words, model.word_counts))
-    units, classes, moves, rooms, texts = model.units, model.classes, model.moves, model.rooms, model.texts
+    frequent, units, unit_classes = vocabulary.frequent, vocabulary.units, vocabulary.unit_classes
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, word_counts = table.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, word_counts, classes = frequent.value
         logs = np.log10(word_counts + ADDED)
-        end = np.log10(texts + ADDED)
         for batch in batches:
-            sizes, known, found, context, rare = [], [], [], [], []
+            lines, known, found, rare, places = [], [], [], [], []
             for raw in byte_rows(batch.column(1)):
                 hashes, endings = words_of(raw)
-                line = classes[np.concatenate([[0], units.of(hashes, endings), [0]])]
+                line = unit_classes[np.concatenate([[0], units.of(hashes, endings), [0]])].astype(np.uint8)
                 at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
                 hit = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-                sizes.append(len(hashes) + 1)
-                known.append(int(hit.sum()) + (texts > 0))
-                found.append(float(logs[at[hit]].sum() + end))
-                context.append(float(moves[line[:-1], line[1:]].sum() - rooms[line[1:]].sum()))
+                line[1:-1][hit] = classes[at[hit]]
+                lines.append(line.tobytes())
+                known.append(int(hit.sum()))
+                found.append(float(logs[at[hit]].sum()))
                 rare.append(hashes[~hit])
+                places.append(np.flatnonzero(~hit).astype(np.int32) + 1)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(found, pa.float64()),
-                pa.array(context, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
-            ], ["id", "n_tokens", "known", "found", "context", "rare"])
+                batch.column(0), pa.array(lines, pa.binary()), pa.array(known, pa.int64()), pa.array(found, pa.float64()),
+                pa.array(rare, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32())),
+            ], ["id", "line", "known", "found", "rare", "places"])
 
-    rows = docs.select(F.col(key).cast("long"), text).mapInArrow(measure, "id long, n_tokens long, known long, found double, context double, rare array<long>")
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = []
+            for line, places in zip(byte_rows(batch.column(1)), batch.column(4)):
+                line = line.copy()
+                if places.is_valid:
+                    place, found = (places.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                    line[place] = found
+                lines.append(line.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.binary()), batch.column(2), batch.column(3)], ["id", "line", "n_known", "found"])
+
+    rows = docs.mapInArrow(look_up, "id long, line binary, known long, found double, rare array<long>, places array<int>")
     rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
-    rare = rows.select("row", F.explode("rare").alias("word")).join(model.counts.select("word", "n"), "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_found"))
-    found = F.col("found") + F.coalesce("rare_found", F.lit(0.0))
+    rare = rows.select("row", F.explode(F.arrays_zip("rare", "places")).alias("r")).select("row", "r.places", F.col("r.rare").alias("word"))
+    rare = rare.join(vocabulary.words, "word", "left").groupBy("row").agg(
+        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_found"),
+        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("places", "class"))).alias("classes"))
+    joined = rows.drop("rare", "places").join(rare, "row", "left")
+    return joined.select("id", "line", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+                         (F.col("found") + F.coalesce("rare_found", F.lit(0.0))).alias("found"), "classes").mapInArrow(fill, "id long, line binary, n_known long, found double")
+
+
+def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``n_tokens`` (words and the end), ``n_known``, ``base_score`` and ``score``.
+
+    Both scores are log10 chances of the whole text: ``base_score`` takes each token alone, with 0.1 added to all counts; ``score`` is
+    the class model's, a class after the class before it and then the word within its class, smoothed alike.  A null text is empty: an end alone.
+    """
+    small_batches(docs.sparkSession)
+    moves, rooms, texts = model.moves, model.rooms, model.texts
     room = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (found - F.col("n_tokens") * room).alias("base_score"), (found + F.col("context")).alias("score"))
+    end = float(np.log10(texts + ADDED))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = list(byte_rows(batch.column(1)))
+            sizes = np.array([len(line) - 1 for line in lines], np.int64)
+            context = np.array([moves[line[:-1], line[1:]].sum() - rooms[line[1:]].sum() for line in lines], np.float64)
+            found = batch.column(3).to_numpy() + end
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(sizes), pa.array(batch.column(2).to_numpy() + (texts > 0)), pa.array(found - sizes * room), pa.array(found + context),
+            ], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    lines = class_lines(docs.select(F.col(key).cast("long").alias("id"), text), model.vocabulary)
+    return lines.mapInArrow(measure, "id long, n_tokens long, n_known long, base_score double, score double")
