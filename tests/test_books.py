@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import statistics
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.operators import similar_clubs as clubs
 from panelspark.operators.quantiles import box_stats
 from panelspark.operators.similar_clubs import similar_clubs
 from panelspark.plans import jobs, publish
@@ -68,6 +71,35 @@ def test_similar_clubs_do_not_depend_on_blocks(spark, small_dir):
     assert similar_clubs(combined.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("dense", [0, 0.05, 2])
+def test_sums_over_common_books(monkeypatch, dense):
+    # Made-up ratings of two blocks of clubs, some books rated by nearly all and some by few.
+    monkeypatch.setattr(clubs, "DENSE", dense)
+    monkeypatch.setattr(clubs, "PART_BOOKS", 3)
+    monkeypatch.setattr(clubs, "PART_PAIRS", 20)
+    draw = np.random.default_rng(3)
+    sides = [np.where(draw.random((n, 12)) < np.linspace(0.1, 1, 12), draw.integers(-2, 3, (n, 12)), np.nan) for n in (9, 14)]
+    sides = [np.where(np.isnan(s).all(0), 1, s) for s in sides]
+    x, y = np.nan_to_num(sides[0]), np.nan_to_num(sides[1])
+    a, b = (1.0 - np.isnan(s) for s in sides)
+    want = [a @ b.T, x @ b.T, a @ y.T, x ** 2 @ b.T, a @ (y ** 2).T, x @ y.T]
+    flat = []
+    for side in sides:
+        book, club = np.nonzero(~np.isnan(side.T))
+        flat.append((club, book, side[club, book]))
+    assert np.allclose(clubs.pair_sums(*flat, (9, 14)), want)
+
+
+def test_books_of_one_club_cost_no_matrix_columns(monkeypatch):
+    # Made-up ratings: 20 common books and 5,000 that only one club knows.
+    seen = []
+    compare = clubs.pair_sums
+    monkeypatch.setattr(clubs, "pair_sums", lambda one, other, sizes: seen.append(len(set(one[1]))) or compare(one, other, sizes))
+    rows = [(c, b, float((b * (c + 1)) % 5), c % 2) for c in range(4) for b in [*range(20), *range(100 + 5000 * c, 5100 + 5000 * c)]]
+    found = clubs.best_matches(pa.table(dict(zip(("club_id", "book_id", "value", "block"), map(list, zip(*rows))))), 10, 10)
+    assert seen == [20] and set(found["n_shared"].to_pylist()) <= {20}
+
+
 def test_dashboard_is_published_as_a_whole(spark, tiny_dir, scratch):
     found = {r["dataset"]: r for r in jobs.publish_dashboard(spark, tiny_dir, scratch).collect()}
     assert len(found) == len(jobs.DASHBOARD_TABLES)
