@@ -16,11 +16,9 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     neighbours, then its smaller ones, to the smallest id it knows.  Rounds
     grow with the logarithm of the longest chain.  Every round is written
     to the checkpoint folder, so a lost executor costs one round at most.
+    ``links`` is read several times, so it should be a written table.
     """
-    edges = materialise(
-        links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    )
-    signature = None
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     for _ in range(max_rounds):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -32,10 +30,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
             .select("e.u", "e.v").where("u != v").distinct()
         )
         edges = materialise(small)
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.countDistinct("u")).first()
-        if now == signature or now[0] == now[2] and _flat(edges):
+        if _flat(edges):
             break
-        signature = now
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     tops = edges.select(F.col("v").alias("id")).distinct()
@@ -43,5 +39,6 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
 
 
 def _flat(edges: DataFrame) -> bool:
-    """Whether no id is both a member and a component, so that every link ends at its component."""
-    return edges.join(edges.select(F.col("v").alias("u")).distinct(), "u", "left_semi").isEmpty()
+    """Whether every link ends at its component: each id has one link or is a component, never both."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("up")), F.struct(F.col("v").alias("id"), F.lit(0).alias("up")))).alias("e"))
+    return ends.groupBy("e.id").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least")).where("up > 1 or up = 1 and least = 0").isEmpty()

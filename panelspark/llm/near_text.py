@@ -19,7 +19,7 @@ BAND = 1.25
 KEYS = 24
 SMALL_BANDS = 12  # sets of up to 14 shingles
 SMALL_CELLS = 64
-STAR_ROUNDS = 2
+STARS = 2
 PAIRED_GROUP = 16
 BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1 << 26
 
@@ -91,9 +91,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def _star(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with one other of its key's group, the same for all."""
-    other = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "component")).alias("o"))
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member with two others of its key's group, the same for all."""
+    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(star)).alias("order"), "id", "n", "component")).alias(f"o{star}") for star in range(STARS)]
+    other = members.groupBy("key").agg(*chosen).select("key", F.explode(F.array(*[f"o{star}" for star in range(STARS)])).alias("o"))
     return members.join(other.select("key", F.col("o.id").alias("b"), F.col("o.n").alias("n_b"), F.col("o.component").alias("component_b")), "key")
 
 
@@ -173,40 +174,42 @@ def linked_components(vertices: DataFrame, texts: Callable[[DataFrame], DataFram
     """Components (``id``, ``component``) of vertices that are linked by similar texts, or already by ``links``.
 
     ``vertices`` holds ``id``, its set's size ``n`` and ``keys``; ``texts`` gives ``id`` and ``text`` for a table of ids.
-    Vertices that share a key are candidates.  At first each candidate meets one vertex of its key's group, links are
-    followed to components, and groups that still hold several components go on with another vertex.  What is open after
-    two rounds is compared pair by pair: groups of up to 16 at once, larger ones by parity sketches, which rule out most pairs
-    that are not similar.  There each vertex first meets the nearest one of another component, and then all that are left.
+    Vertices that share a key are candidates.  At first each candidate meets two vertices of its key's group, and links are
+    followed to components.  Groups that still hold several components are compared pair by pair: those of up to 16 at once,
+    larger ones by parity sketches, which rule out most pairs that are not similar.  There each vertex first meets the nearest
+    one of another component, and then all that are left.
     """
+    def fitting(met: DataFrame) -> DataFrame:
+        return met.where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")).select("id", "b")
+
     keyed = vertices.select(F.explode("keys").alias("key"), "id", "n")
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     members = materialise(keyed.join(shared, "key").withColumn("component", F.col("id")))
     known = materialise(texts(members.select("id").distinct()))
     components, tried, sketches = None, None, None
-    for turn in range(STAR_ROUNDS + 2):
-        if turn < STAR_ROUNDS:
-            pairs = _star(members, turn)
-            pairs = pairs.where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")).select("id", "b")
+    for step in ("stars", "nearest", "rest"):
+        if step == "stars":
+            pairs = fitting(_stars(members))
         else:
             large = members.where(F.col("members") > PAIRED_GROUP)
             if sketches is None:
                 sketches = materialise(_sketches(known.join(large.select("id").distinct(), "id", "left_semi"), words))
-            pairs = _close(large, sketches, percent, turn == STAR_ROUNDS)
-            if turn == STAR_ROUNDS:
-                small = _every_pair(members.where(F.col("members") <= PAIRED_GROUP))
-                small = small.where("component != component_b").where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-                pairs = pairs.unionByName(small.select("id", "b"))
+            pairs = _close(large, sketches, percent, step == "nearest")
+            if step == "nearest":
+                pairs = pairs.unionByName(fitting(_every_pair(members.where(F.col("members") <= PAIRED_GROUP))))
         pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialise(pairs)
-        if turn and pairs.isEmpty():
+        if tried is not None and pairs.isEmpty():
             continue
         tried = pairs if tried is None else tried.unionByName(pairs)
         similar = materialise(_similar(pairs, known, words, percent))
+        # What is known so far goes on as one link from each vertex to its component.
         links = similar if links is None else links.unionByName(similar)
         components = materialise(connected_components(links))
-        if turn <= STAR_ROUNDS:
+        links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        if step != "rest":
             members = materialise(_still_open(members, components))
     return components
 
@@ -227,5 +230,5 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     def texts(ids: DataFrame) -> DataFrame:
         return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ids, "id").dropDuplicates(["id"])
 
-    components = linked_components(vertices, texts, materialise(copies.distinct()), words, percent)
+    components = linked_components(vertices, texts, materialise(copies), words, percent)
     return sets.select("id", F.col("n").alias("n_shingles")).join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
