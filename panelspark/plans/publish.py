@@ -8,18 +8,25 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TABLES_AT_ONCE = 6
+
 
 def publish(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], out: str) -> DataFrame:
-    """Write all tables and publish them; gives each one's name, number of rows and number of different clubs."""
+    """Write all tables and publish them; gives each one's name, number of rows and number of different clubs.
+
+    Several tables are computed at a time, as one alone rarely keeps all cores busy.  What they share should be built before.
+    """
     run = uuid.uuid4().hex
+    paths = {name: f"{out.rstrip('/')}/{run}/{name}" for name in tables}
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(lambda name: tables[name]().write.parquet(paths[name]), tables))
     counted = None
-    for name, build in tables.items():
-        path = f"{out.rstrip('/')}/{run}/{name}"
-        build().write.parquet(path)
+    for name, path in paths.items():
         counts = spark.read.parquet(path).agg(F.count("*").alias("n_rows"), F.count_distinct("club_id").alias("n_clubs"))
         entry = counts.select(F.lit(name).alias("dataset"), "n_rows", "n_clubs", F.lit(path).alias("path"))
         counted = entry if counted is None else counted.unionByName(entry)

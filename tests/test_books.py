@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from threading import Barrier
 
 import numpy as np
 import pyarrow as pa
@@ -123,3 +124,14 @@ def test_a_stopped_run_leaves_the_old_tables(spark, scratch):
     assert publish.read_published(spark, scratch, "a").first()[0] == 1
     publish.publish(spark, {"a": table(3), "b": table(3)}, scratch)
     assert publish.read_published(spark, scratch, "a").first()[0] == 3 and publish.published(spark, scratch).count() == 2
+
+
+def test_dashboard_tables_are_computed_side_by_side(spark, scratch):
+    both = Barrier(2, timeout=60)
+
+    def table():
+        both.wait()
+        return spark.createDataFrame([(1,)], "club_id long")
+
+    got = publish.publish(spark, {"a": table, "b": table}, scratch)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1, 1), ("b", 1, 1)]
