@@ -111,6 +111,14 @@ def test_dashboard_is_published_as_a_whole(spark, tiny_dir, scratch):
         assert (found[name]["n_rows"], found[name]["n_clubs"]) == (want.count(), want.select("club_id").distinct().count())
 
 
+def test_publishing_stores_no_combined_rows(spark, tiny_dir, scratch, monkeypatch):
+    stored = []
+    keep = jobs.materialise
+    monkeypatch.setattr(jobs, "materialise", lambda rows: stored.append(rows.columns) or keep(rows))
+    jobs.publish_dashboard(spark, tiny_dir, scratch)
+    assert stored and not any("source_file" in columns for columns in stored)
+
+
 def test_a_stopped_run_leaves_the_old_tables(spark, scratch):
     def table(value):
         return lambda: spark.range(1).select(F.lit(value).alias("club_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import labels as L
 from panelspark.functions.numeric import format_fixed, round_half_even
-from panelspark.functions.text import collapse_space, parse_decimal, parse_mdy_date, parse_whole, trim_space
+from panelspark.functions.text import WS_CHARS, collapse_space, parse_decimal, parse_mdy_date, parse_whole, trim_space
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -32,6 +32,12 @@ def test_collapse_space(spark, raw, clean):
     assert one(spark, collapse_space, clean) == clean  # normalising twice changes nothing
 
 
+def test_every_white_space_character_is_removed(spark):
+    texts = [t for c in WS_CHARS for t in (c, f"{c}a", f"a{c}", f"a{c}b", f"a {c}b", f"a{c} b", f"{c} a{c}{c}b {c}")] + ["", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", trim_space("v"), collapse_space("v")).collect()
+    assert [tuple(r) for r in rows] == [(t, t and t.strip(), t and " ".join(t.split())) for t in texts]
+
+
 def test_trim_keeps_inner_spacing(spark):
     assert one(spark, trim_space, "  a  b \t") == "a  b"
 
